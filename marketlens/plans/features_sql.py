@@ -8,10 +8,10 @@ run them in DuckDB and compare the rows with the Spark jobs.
 PRICE_ROWS = r"""
 price_rows AS (
   SELECT id, ticker, timestamp,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN (NOT isfinite(open) AND NOT isinf(open)) THEN NULL ELSE open END AS open,
+         CASE WHEN (NOT isfinite(high) AND NOT isinf(high)) THEN NULL ELSE high END AS high,
+         CASE WHEN (NOT isfinite(low) AND NOT isinf(low)) THEN NULL ELSE low END AS low,
+         CASE WHEN (NOT isfinite(close) AND NOT isinf(close)) THEN NULL ELSE close END AS close,
          volume,
          CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
               THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS ts
@@ -61,12 +61,12 @@ news_rows AS (
       - to_minutes(CASE WHEN regexp_extract(published_at, '{NEWS_TIME_PATTERN}', 4) = 'Z' THEN 0
                  ELSE (CASE WHEN regexp_extract(published_at, '{NEWS_TIME_PATTERN}', 5) = '-'
                             THEN -1 ELSE 1 END)
-                      * (CAST(regexp_extract(published_at, '{NEWS_TIME_PATTERN}', 6) AS INTEGER) * 60
-                         + CAST(regexp_extract(published_at, '{NEWS_TIME_PATTERN}', 7) AS INTEGER))
+                      * (TRY_CAST(regexp_extract(published_at, '{NEWS_TIME_PATTERN}', 6) AS INTEGER) * 60
+                         + TRY_CAST(regexp_extract(published_at, '{NEWS_TIME_PATTERN}', 7) AS INTEGER))
                  END)
     END AS published_utc
   FROM (SELECT id, ticker, headline, source, published_at,
-               CASE WHEN isnan(sentiment_score) THEN NULL ELSE sentiment_score END
+               CASE WHEN (NOT isfinite(sentiment_score) AND NOT isinf(sentiment_score)) THEN NULL ELSE sentiment_score END
                  AS sentiment_score,
                sentiment_label, fetched_at
         FROM news_sentiment)
