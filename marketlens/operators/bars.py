@@ -76,7 +76,7 @@ def format_times(latest: DataFrame) -> DataFrame:
     )
 
 
-def to_stored_prices(accepted: DataFrame) -> DataFrame:
+def to_stored_prices(accepted: DataFrame, extra: tuple = ()) -> DataFrame:
     """Accepted bars in the stored price layout (``id`` must already be present)."""
     return accepted.select(
         "id",
@@ -87,6 +87,7 @@ def to_stored_prices(accepted: DataFrame) -> DataFrame:
         F.col("Low").alias("low"),
         F.col("Close").alias("close"),
         F.col("Volume").try_cast("bigint").alias("volume"),
+        *extra,
     )
 
 

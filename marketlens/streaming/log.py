@@ -1,0 +1,34 @@
+"""Batch-partitioned sink folders and reading their newest versions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch_id={batch_id}"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder, replacing a replayed batch."""
+    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every batch folder below ``path`` with a ``batch_id`` column (empty if none yet)."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+def newest_versions(log: DataFrame, key: list[str]) -> DataFrame:
+    """For each key, the row of the latest batch that wrote it."""
+    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
+    return log.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
+
