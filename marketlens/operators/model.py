@@ -100,11 +100,10 @@ def direction_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
         handleInvalid="keep",
         stringOrderType="alphabetAsc",
     )
+    # The index keeps unseen tickers in one extra, last slot; dropping the last slot
+    # leaves one indicator per known ticker and all zeros for an unseen one.
     encoder = OneHotEncoder(
-        inputCols=["ticker_index"],
-        outputCols=["ticker_vector"],
-        dropLast=True,
-        handleInvalid="keep",
+        inputCols=["ticker_index"], outputCols=["ticker_vector"], dropLast=True
     )
     assembler = VectorAssembler(
         inputCols=[*MODEL_INPUTS, "ticker_vector"], outputCol="features", handleInvalid="keep"
