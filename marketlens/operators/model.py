@@ -27,7 +27,8 @@ KEY = ["ticker", "date"]
 NUM_TREES = 100
 MAX_DEPTH = 10
 SEED = 42
-TRAIN_PARTITIONS = 8
+# Training rows per partition; the training set is split into as many partitions as needed.
+TRAIN_ROWS_PER_PARTITION = 200_000
 
 
 def next_day_label(features: DataFrame) -> DataFrame:
@@ -108,12 +109,16 @@ def direction_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
     assembler = VectorAssembler(
         inputCols=[*MODEL_INPUTS, "ticker_vector"], outputCol="features", handleInvalid="keep"
     )
+    # A larger node-statistics budget grows more nodes per pass over the data, and
+    # cached node ids spare re-walking the trees on every pass.
     forest = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
         numTrees=num_trees,
         maxDepth=max_depth,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return Pipeline(stages=[indexer, encoder, assembler, forest])
 
@@ -141,7 +146,8 @@ def train_direction_model(training: DataFrame, **forest) -> TrainedModel:
     """Fit the direction forest; fails clearly on an empty or one-class training set.
 
     The rows are hash-partitioned and sorted on (ticker, date) first, so repeated
-    runs see the same partitions in the same order and the seeded forest repeats.
+    runs see the same partitions in the same order and the seeded forest repeats;
+    the partition count follows the row count, so a small set is not spread thin.
     """
     counts = training.agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("up")
@@ -151,12 +157,17 @@ def train_direction_model(training: DataFrame, **forest) -> TrainedModel:
         raise TrainingDataError("the training set is empty")
     if up in (0, n):
         raise TrainingDataError("the training set has a single class")
+    partitions = -(-n // TRAIN_ROWS_PER_PARTITION)
     ordered = (
-        training.repartition(TRAIN_PARTITIONS, *KEY)
+        training.repartition(partitions, *KEY)
         .sortWithinPartitions(*KEY)
         .withColumn("label", F.col("label").cast("double"))
+        .persist()
     )
-    model = direction_pipeline(**forest).fit(ordered)
+    try:
+        model = direction_pipeline(**forest).fit(ordered)
+    finally:
+        ordered.unpersist()
     return TrainedModel(model=model, training_rows=n, up_rows=up)
 
 
