@@ -144,3 +144,23 @@ def repolled_bars_report(prices: DataFrame) -> DataFrame:
         (F.col("stored_rows") - F.col("distinct_bars")).alias("repeated_rows"),
         F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
     )
+
+
+def sentiment_return_correlation(features: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Per ticker: how well a news day's sentiment lines up with the next day's return.
+
+    Each day with news is paired with the daily return of the ticker's next trading
+    row (taken over all feature rows, before keeping news days).  ``pairs`` counts
+    pairs with both values; ``correlation`` is their Pearson correlation, null when
+    fewer than two pairs or a constant side leaves it undefined.
+    """
+    nxt = F.lead("daily_return").over(Window.partitionBy("ticker").orderBy("date"))
+    paired = features.withColumn("next_return", nxt).join(
+        sentiment.select("ticker", "date"), ["ticker", "date"], "left_semi"
+    ).where(F.col("avg_sentiment").isNotNull() & F.col("next_return").isNotNull())
+    return paired.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.nanvl(F.corr("avg_sentiment", "next_return"), F.lit(None).cast("double")).alias(
+            "correlation"
+        ),
+    )

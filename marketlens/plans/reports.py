@@ -77,3 +77,10 @@ def approx_unique_headlines(spark: SparkSession, folder: str) -> DataFrame:
 def repolled_bars_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker: stored rows, distinct bars, repeats and late arrivals."""
     return rep.repolled_bars_report(read_table(spark, folder, "stock_prices"))
+
+
+def sentiment_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: correlation of a news day's sentiment with the next day's return."""
+    news = read_table(spark, folder, "news_sentiment")
+    features = feat.daily_features(read_table(spark, folder, "stock_prices"), news)
+    return rep.sentiment_return_correlation(features, feat.daily_sentiment(news))

@@ -55,3 +55,19 @@ FROM (SELECT *, max(ts) OVER (PARTITION BY ticker ORDER BY id
       FROM price_rows)
 GROUP BY ticker
 """
+
+SENTIMENT_RETURN_CORRELATION_SQL = FEATURE_CTES.rstrip() + """
+, paired AS (
+  SELECT f.ticker, f.avg_sentiment,
+         lead(f.daily_return) OVER (PARTITION BY f.ticker ORDER BY f.date) AS next_return,
+         EXISTS (SELECT 1 FROM daily_news n WHERE n.ticker = f.ticker AND n.date = f.date)
+           AS has_news
+  FROM features f
+)
+SELECT ticker, count(*) AS pairs,
+       CASE WHEN count(*) < 2 OR NOT isfinite(corr(avg_sentiment, next_return)) THEN NULL
+            ELSE corr(avg_sentiment, next_return) END AS correlation
+FROM paired
+WHERE has_news AND avg_sentiment IS NOT NULL AND next_return IS NOT NULL
+GROUP BY ticker
+"""
