@@ -125,38 +125,40 @@ def sentiment_label(spark: SparkSession, folder: str) -> DataFrame:
     return label_scores(score_sentiment(spark, folder))
 
 
-def _store(spark: SparkSession, folder: str, name: str, store: str | None) -> str:
-    if store is not None:
-        return f"{store.rstrip('/')}/{name}"
-    path = f"{run_dir(spark, 'store')}/{name}"
-    st.seed_table(read_table(spark, folder, name), path)
-    return path
+def open_store(spark: SparkSession, folder: str, name: str, store: str | None) -> str:
+    """Path of stored table ``name`` in ``store``; a new store is seeded from ``folder``."""
+    if store is None:
+        store = run_dir(spark, "store")
+        st.seed_table(read_table(spark, folder, name), f"{store}/{name}")
+    return store.rstrip("/")
 
 
 def ingest_prices_batch(
     spark: SparkSession, folder: str, store: str | None = None
 ) -> DataFrame:
     """Landed price polls to stored price rows; returns the rows appended."""
-    path = _store(spark, folder, "stock_prices", store)
+    store = open_store(spark, folder, "stock_prices", store)
+    path = f"{store}/stock_prices"
     base = max_stored_id(st.read_table_at(spark, path, "stock_prices"))
     batch = ing.prepare_prices(
         read_price_bars(spark, folder), read_table(spark, folder, "watchlist"), base
     )
-    batch.rejected.write.mode("append").parquet(f"{path}_quarantine")
+    batch.rejected.write.mode("append").parquet(f"{store}/quarantine_price_bars")
     st.append_rows(batch.accepted, path)
     return st.read_table_at(spark, path, "stock_prices").where(F.col("id") > base)
 
 
 def append_prices(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The whole stored price table after appending a batch of landed polls."""
-    path = _store(spark, folder, "stock_prices", store)
-    ingest_prices_batch(spark, folder, store=path.rsplit("/", 1)[0])
-    return st.read_table_at(spark, path, "stock_prices")
+    store = open_store(spark, folder, "stock_prices", store)
+    ingest_prices_batch(spark, folder, store=store)
+    return st.read_table_at(spark, f"{store}/stock_prices", "stock_prices")
 
 
 def ingest_news_batch(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Landed news responses to stored headline rows; returns the rows appended."""
-    path = _store(spark, folder, "news_sentiment", store)
+    store = open_store(spark, folder, "news_sentiment", store)
+    path = f"{store}/news_sentiment"
     base = max_stored_id(st.read_table_at(spark, path, "news_sentiment"))
     batch = ing.prepare_news(
         read_table(spark, folder, "news_responses"),
@@ -165,13 +167,13 @@ def ingest_news_batch(spark: SparkSession, folder: str, store: str | None = None
         read_table(spark, folder, "modifiers"),
         base,
     )
-    batch.rejected.write.mode("append").parquet(f"{path}_quarantine")
+    batch.rejected.write.mode("append").parquet(f"{store}/quarantine_news_responses")
     st.append_rows(batch.accepted, path)
     return st.read_table_at(spark, path, "news_sentiment").where(F.col("id") > base)
 
 
 def append_news(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The whole stored headline table after appending a batch of landed responses."""
-    path = _store(spark, folder, "news_sentiment", store)
-    ingest_news_batch(spark, folder, store=path.rsplit("/", 1)[0])
-    return st.read_table_at(spark, path, "news_sentiment")
+    store = open_store(spark, folder, "news_sentiment", store)
+    ingest_news_batch(spark, folder, store=store)
+    return st.read_table_at(spark, f"{store}/news_sentiment", "news_sentiment")

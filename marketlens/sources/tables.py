@@ -56,3 +56,19 @@ def scan_news(news: DataFrame) -> DataFrame:
 def read_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Landed price bars, every row as landed (NaN stays NaN)."""
     return read_table(spark, folder, "price_bars")
+
+
+def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Landed files of table ``name`` in Parquet, CSV (with a header) or JSON lines.
+
+    The schema is always the table's fixed schema; times in text formats are read
+    as zoneless ``yyyy-MM-dd HH:mm:ss`` (or ISO 8601) wall-clock values.
+    """
+    reader = spark.read.schema(schemas.TABLES[name])
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "csv":
+        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    raise ValueError(f"unsupported format {fmt!r}")

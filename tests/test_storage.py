@@ -45,3 +45,25 @@ def test_create_tables_is_repeatable(spark):
     assert spark.table("news_sentiment").where(F.lit(False)).count() == 0
     spark.sql("DROP TABLE IF EXISTS stock_prices")
     spark.sql("DROP TABLE IF EXISTS news_sentiment")
+
+
+def test_landed_files_in_text_formats(spark):
+    import tempfile
+
+    from marketlens.sources.tables import read_landed
+
+    folder = tempfile.mkdtemp(prefix="marketlens-landed-")
+    csv = os.path.join(folder, "bars.csv")
+    with open(csv, "w") as out:
+        out.write("ticker,poll_id,polled_at,bar_time,Open,High,Low,Close,Volume\n")
+        out.write("AAA,1,2024-01-02 09:41:00,2024-01-02 09:40:00,1.5,2,1,1.75,100\n")
+        out.write("BBB,1,2024-01-02 09:41:00,2024-01-02 09:40:00,NaN,2,1,1.75,\n")
+    rows = read_landed(spark, csv, "price_bars", "csv").orderBy("ticker").collect()
+    assert rows[0].bar_time.isoformat() == "2024-01-02T09:40:00" and rows[0].Close == 1.75
+    assert rows[1].Volume is None and rows[1].Open != rows[1].Open
+    js = os.path.join(folder, "responses.json")
+    with open(js, "w") as out:
+        out.write('{"ticker": "AAA", "poll_id": 3, "polled_at": "2024-01-02T10:00:00", '
+                  '"http_status": 200, "body": "{}"}\n')
+    r = read_landed(spark, js, "news_responses", "json").collect()[0]
+    assert (r.ticker, r.poll_id, r.http_status, r.body) == ("AAA", 3, 200, "{}")
