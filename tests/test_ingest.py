@@ -177,3 +177,39 @@ def test_normalize_bars(spark, polls):
     bad = rows[("BBB", b.ts("2024-01-02 09:40:00"))]
     assert bad.high is None and bad.volume is None and bad.open == 1.0
     assert bar_ops.normalize_bars(polls).count() == polls.count()
+
+
+def test_assign_ids_laws(spark, data_root):
+    import os
+
+    from marketlens.plans import ingest as jobs
+    from marketlens.sources.tables import read_table
+
+    folder = os.path.join(data_root, "odd")
+    stored_max = read_table(spark, folder, "stock_prices").agg(F.max("id")).first()[0]
+    rows = sorted(jobs.assign_ids_job(spark, folder).collect(), key=lambda r: (r.polled_at, r.id))
+    ids = [r.id for r in rows]
+    assert len(set(ids)) == len(ids) and min(ids) > stored_max
+    latest_bars = jobs.latest_bar(spark, folder).count()
+    assert len(rows) == latest_bars
+    highest_before = None
+    for i, r in enumerate(rows):
+        if i and r.polled_at > rows[i - 1].polled_at:
+            highest_before = max(x.id for x in rows[:i])
+        if highest_before is not None:
+            assert r.id > highest_before
+
+
+def test_append_keeps_earlier_rows(spark, data_root):
+    import os
+
+    from marketlens.plans import ingest as jobs
+    from marketlens.sources.tables import read_table
+
+    folder = os.path.join(data_root, "odd")
+    before = read_table(spark, folder, "news_sentiment")
+    after = jobs.append_news(spark, folder)
+    assert before.exceptAll(after).count() == 0
+    added = after.exceptAll(before)
+    assert added.count() == after.count() - before.count() > 0
+    assert after.select("id").distinct().count() == after.count()
