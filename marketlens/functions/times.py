@@ -26,28 +26,27 @@ def _try_ntz(text: Column) -> Column:
 
 
 def parse_news_time(text: Column) -> Column:
-    """UTC instant, without zone, of an ISO 8601 publish time; null for other text."""
+    """UTC instant, without zone, of an ISO 8601 publish time; null for other text.
+
+    One regular-expression test validates the layout; the fields then sit at fixed
+    places from the start (date, time) and from the end (zone), so substrings read
+    them without further pattern matching.
+    """
     ok = text.rlike(NEWS_TIME_PATTERN)
+    n = F.length(text)
+    utc = text.endswith("Z")
+    zone_len = F.when(utc, F.lit(1)).otherwise(F.lit(6))
     local = _try_ntz(
         F.when(
             ok,
-            F.concat_ws(
-                " ",
-                F.regexp_extract(text, NEWS_TIME_PATTERN, 1),
-                F.regexp_extract(text, NEWS_TIME_PATTERN, 2),
-            ),
-        )
-    )
-    sign = F.when(F.regexp_extract(text, NEWS_TIME_PATTERN, 5) == "-", -1).otherwise(1)
-    offset_minutes = F.when(
-        F.regexp_extract(text, NEWS_TIME_PATTERN, 4) == "Z", F.lit(0)
-    ).otherwise(
-        sign
-        * (
-            F.regexp_extract(text, NEWS_TIME_PATTERN, 6).try_cast("int") * 60
-            + F.regexp_extract(text, NEWS_TIME_PATTERN, 7).try_cast("int")
+            F.concat(text.substr(F.lit(1), F.lit(10)), F.lit(" "),
+                     text.substr(F.lit(12), n - zone_len - 11)),
         )
     )
+    sign = F.when(text.substr(n - 5, F.lit(1)) == "-", -1).otherwise(1)
+    hours = text.substr(n - 4, F.lit(2)).try_cast("int")
+    minutes = text.substr(n - 1, F.lit(2)).try_cast("int")
+    offset_minutes = F.when(utc, F.lit(0)).otherwise(sign * (hours * 60 + minutes))
     return F.timestamp_add("MINUTE", -offset_minutes, local)
 
 
