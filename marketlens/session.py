@@ -40,3 +40,28 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/marketlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings for large runs.  Adaptive execution re-plans joins and partition counts
+# from measured sizes: it switches a join to broadcast only when the measured side
+# is small, splits skewed join partitions and merges small shuffle partitions.
+# Streaming state (one row per open key) lives in RocksDB instead of the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def cluster_session(app_name: str, checkpoint_dir: str, **overrides: str) -> SparkSession:
+    """A session with :data:`CLUSTER_SETTINGS` and the shared folder for checkpoints."""
+    builder = SparkSession.builder.appName(app_name).config(CHECKPOINT_KEY, checkpoint_dir)
+    for key, value in {**CLUSTER_SETTINGS, **overrides}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
