@@ -27,22 +27,33 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.daily_features(*_tables(spark, folder))
 
 
-def _known(daily: DataFrame):
-    known = rep.distinct_tickers(daily)
-    return known, known.count()
+def _known(daily: DataFrame, tickers: list[str] | None = None):
+    """Known tickers with their 1-based positions, and how many there are.
+
+    By default the tickers with daily price rows; a given list is used as it is,
+    each ticker once, in code-point order.
+    """
+    if tickers is None:
+        known = rep.distinct_tickers(daily)
+        return known, known.count()
+    ordered = sorted(set(tickers))
+    known = daily.sparkSession.createDataFrame(
+        list(enumerate(ordered, start=1)), "pos int, ticker string"
+    )
+    return known, len(ordered)
 
 
-def one_hot_ticker(spark: SparkSession, folder: str) -> DataFrame:
+def one_hot_ticker(spark: SparkSession, folder: str, tickers: list[str] | None = None) -> DataFrame:
     """0/1 indicators of the known tickers for every feature row."""
     features = _features(spark, folder)
-    known, size = _known(features)
+    known, size = _known(features, tickers)
     return mdl.one_hot_ticker(features, known, size).select("ticker", "date", "indicators")
 
 
-def align_features(spark: SparkSession, folder: str) -> DataFrame:
+def align_features(spark: SparkSession, folder: str, tickers: list[str] | None = None) -> DataFrame:
     """Model inputs in model order: eight numbers, then ticker indicators."""
     features = _features(spark, folder)
-    known, size = _known(features)
+    known, size = _known(features, tickers)
     return mdl.align_features(mdl.one_hot_ticker(features, known, size))
 
 

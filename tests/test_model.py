@@ -126,3 +126,13 @@ def test_training_set_needs_news_label_and_inputs(spark, data_root):
     assert training.join(news_days, ["ticker", "date"], "left_anti").count() == 0
     latest = rep.latest_per_ticker(labelled)
     assert latest.where(F.col("label").isNotNull()).count() == 0
+
+
+def test_one_hot_with_a_given_ticker_list(spark, data_root):
+    from marketlens.plans import model as jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    first = read_table(spark, folder, "stock_prices").agg(F.min("ticker")).first()[0]
+    rows = jobs.one_hot_ticker(spark, folder, tickers=["ZZZZ", first, first]).collect()
+    assert {len(r.indicators) for r in rows} == {2}
+    assert all(r.indicators == ([1, 0] if r.ticker == first else [0, 0]) for r in rows)
