@@ -37,9 +37,13 @@ class NewsBatch:
     rejected: DataFrame  # responses that could not be ingested, with the reason
 
 
-def prepare_prices(bars: DataFrame, watchlist: DataFrame, base_id: int) -> PriceBatch:
-    """Stored price rows and rejections for a set of landed price polls."""
-    latest = bar_ops.latest_bar(filter_watchlist(bars, watchlist))
+def newest_poll_bars(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The newest bar of each poll of each watchlist ticker: the candidates for storing."""
+    return bar_ops.latest_bar(filter_watchlist(bars, watchlist))
+
+
+def prices_from_candidates(latest: DataFrame, base_id: int) -> PriceBatch:
+    """Stored price rows and rejections from the newest poll bars."""
     accepted = assign_ids(bar_ops.accepted_bars(latest), base_id, ARRIVAL_ORDER)
     return PriceBatch(
         accepted=bar_ops.to_stored_prices(accepted),
@@ -47,13 +51,16 @@ def prepare_prices(bars: DataFrame, watchlist: DataFrame, base_id: int) -> Price
     )
 
 
+def prepare_prices(bars: DataFrame, watchlist: DataFrame, base_id: int) -> PriceBatch:
+    """Stored price rows and rejections for a set of landed price polls."""
+    return prices_from_candidates(newest_poll_bars(bars, watchlist), base_id)
+
+
 def scored_headlines(
-    responses: DataFrame, lexicon: DataFrame, modifiers: DataFrame
+    accepted: DataFrame, lexicon: DataFrame, modifiers: DataFrame
 ) -> DataFrame:
-    """Articles with a non-empty title of accepted responses, scored and labelled."""
-    articles = news_ops.drop_blank_headlines(
-        news_ops.flatten_articles(news_ops.accepted_responses(responses))
-    )
+    """Articles with a non-empty title of accepted, parsed responses, scored and labelled."""
+    articles = news_ops.drop_blank_headlines(news_ops.flatten_articles(accepted))
     scored = score_texts(
         articles.select(
             "poll_id", "ticker", "position", "polled_at", "title", "source_name", "published_at"
@@ -67,16 +74,18 @@ def scored_headlines(
     return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
 
 
-def prepare_news(
-    responses: DataFrame,
-    watchlist: DataFrame,
-    lexicon: DataFrame,
-    modifiers: DataFrame,
-    base_id: int,
+def parsed_poll_responses(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Each (poll_id, ticker) response of a watchlist ticker once, its body parsed."""
+    return news_ops.parse_bodies(
+        news_ops.distinct_responses(filter_watchlist(responses, watchlist))
+    )
+
+
+def news_from_parsed(
+    parsed: DataFrame, lexicon: DataFrame, modifiers: DataFrame, base_id: int
 ) -> NewsBatch:
-    """Stored headline rows and rejections for a set of landed news responses."""
-    listed = filter_watchlist(responses, watchlist)
-    scored = scored_headlines(listed, lexicon, modifiers)
+    """Stored headline rows and rejections from parsed poll responses."""
+    scored = scored_headlines(news_ops.accepted_parsed(parsed), lexicon, modifiers)
     with_ids = assign_ids(scored, base_id, [*ARRIVAL_ORDER, "position"])
     accepted = with_ids.select(
         "id",
@@ -88,7 +97,19 @@ def prepare_news(
         "sentiment_label",
         wall_clock_text(F.col("polled_at")).alias("fetched_at"),
     )
-    return NewsBatch(accepted=accepted, rejected=news_ops.quarantine_news_responses(listed))
+    return NewsBatch(accepted=accepted, rejected=news_ops.rejected_parsed(parsed))
+
+
+def prepare_news(
+    responses: DataFrame,
+    watchlist: DataFrame,
+    lexicon: DataFrame,
+    modifiers: DataFrame,
+    base_id: int,
+) -> NewsBatch:
+    """Stored headline rows and rejections for a set of landed news responses."""
+    parsed = parsed_poll_responses(responses, watchlist)
+    return news_from_parsed(parsed, lexicon, modifiers, base_id)
 
 
 def ingest_summary(
@@ -98,8 +119,11 @@ def ingest_summary(
     listed = watchlist_tickers(watchlist)
     seen = bars.select("ticker").union(responses.select("ticker")).distinct()
     tickers = listed.join(seen, "ticker")
-    polls = bars.groupBy("ticker").agg(F.count_distinct("poll_id").alias("bar_polls"))
-    accepted = bar_ops.accepted_bars(bar_ops.latest_bar(filter_watchlist(bars, watchlist)))
+    # One pass over the bars: the newest bar of each poll both counts the polls
+    # (one row per poll and ticker) and supplies the accepted bars.
+    latest = newest_poll_bars(bars, watchlist)
+    polls = latest.groupBy("ticker").agg(F.count(F.lit(1)).alias("bar_polls"))
+    accepted = bar_ops.accepted_bars(latest)
     last = accepted.groupBy("ticker").agg(
         F.max(F.struct("bar_time", "polled_at", "Close")).alias("_last")
     )

@@ -140,11 +140,17 @@ def ingest_prices_batch(
     store = open_store(spark, folder, "stock_prices", store)
     path = f"{store}/stock_prices"
     base = max_stored_id(st.read_table_at(spark, path, "stock_prices"))
-    batch = ing.prepare_prices(
-        read_price_bars(spark, folder), read_table(spark, folder, "watchlist"), base
-    )
-    batch.rejected.write.mode("append").parquet(f"{store}/quarantine_price_bars")
-    st.append_rows(batch.accepted, path)
+    # The candidates feed the id numbering and both writes; keep them instead of
+    # scanning and aggregating the landed bars once per use.
+    latest = ing.newest_poll_bars(
+        read_price_bars(spark, folder), read_table(spark, folder, "watchlist")
+    ).persist()
+    try:
+        batch = ing.prices_from_candidates(latest, base)
+        batch.rejected.write.mode("append").parquet(f"{store}/quarantine_price_bars")
+        st.append_rows(batch.accepted, path)
+    finally:
+        latest.unpersist()
     return st.read_table_at(spark, path, "stock_prices").where(F.col("id") > base)
 
 
@@ -160,15 +166,18 @@ def ingest_news_batch(spark: SparkSession, folder: str, store: str | None = None
     store = open_store(spark, folder, "news_sentiment", store)
     path = f"{store}/news_sentiment"
     base = max_stored_id(st.read_table_at(spark, path, "news_sentiment"))
-    batch = ing.prepare_news(
-        read_table(spark, folder, "news_responses"),
-        read_table(spark, folder, "watchlist"),
-        read_table(spark, folder, "lexicon"),
-        read_table(spark, folder, "modifiers"),
-        base,
-    )
-    batch.rejected.write.mode("append").parquet(f"{store}/quarantine_news_responses")
-    st.append_rows(batch.accepted, path)
+    parsed = ing.parsed_poll_responses(
+        read_table(spark, folder, "news_responses"), read_table(spark, folder, "watchlist")
+    ).persist()
+    try:
+        batch = ing.news_from_parsed(
+            parsed, read_table(spark, folder, "lexicon"), read_table(spark, folder, "modifiers"),
+            base,
+        )
+        batch.rejected.write.mode("append").parquet(f"{store}/quarantine_news_responses")
+        st.append_rows(batch.accepted, path)
+    finally:
+        parsed.unpersist()
     return st.read_table_at(spark, path, "news_sentiment").where(F.col("id") > base)
 
 
