@@ -164,3 +164,19 @@ def sentiment_return_correlation(features: DataFrame, sentiment: DataFrame) -> D
             "correlation"
         ),
     )
+
+
+def sentiment_coverage(daily_prices: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Per ticker: price days, price days that also have news, and their share.
+
+    A low share means most feature rows carry the zero-filled sentiment instead of
+    real news, so the model learns mostly from price indicators for that ticker.
+    """
+    flagged = daily_prices.select("ticker", "date").join(
+        sentiment.select("ticker", "date", F.lit(True).alias("_news")), ["ticker", "date"], "left"
+    )
+    counted = flagged.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("price_days"),
+        F.count_if(F.col("_news").isNotNull()).alias("news_days"),
+    )
+    return counted.withColumn("coverage", F.col("news_days") / F.col("price_days"))

@@ -102,33 +102,33 @@ features AS (
 )"""
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes) + "\n"
 
 
-FEATURE_CTES = _with(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS, INDICATORS, NEWS_ROWS, DAILY_NEWS,
+FEATURE_CTES = with_ctes(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS, INDICATORS, NEWS_ROWS, DAILY_NEWS,
                      JOINED, FEATURES)
 
 DAILY_FEATURES_SQL = FEATURE_CTES + "SELECT * FROM features"
 
-SCAN_PRICES_SQL = _with(PRICE_ROWS) + (
+SCAN_PRICES_SQL = with_ctes(PRICE_ROWS) + (
     "SELECT id, ticker, timestamp, open, high, low, close, volume FROM price_rows"
 )
 
-SCAN_NEWS_SQL = _with(NEWS_ROWS) + (
+SCAN_NEWS_SQL = with_ctes(NEWS_ROWS) + (
     "SELECT id, ticker, headline, source, published_at, sentiment_score, sentiment_label, "
     "fetched_at FROM news_rows"
 )
 
-PARSE_PRICE_TIME_SQL = _with(PRICE_ROWS) + "SELECT id, ts, CAST(ts AS DATE) AS date FROM price_rows"
+PARSE_PRICE_TIME_SQL = with_ctes(PRICE_ROWS) + "SELECT id, ts, CAST(ts AS DATE) AS date FROM price_rows"
 
-PARSE_NEWS_TIME_SQL = _with(NEWS_ROWS) + (
+PARSE_NEWS_TIME_SQL = with_ctes(NEWS_ROWS) + (
     "SELECT id, published_utc, CAST(published_utc AS DATE) AS date FROM news_rows"
 )
 
-DAILY_OHLCV_SQL = _with(PRICE_ROWS, DAILY_BARS) + "SELECT * FROM daily_bars"
+DAILY_OHLCV_SQL = with_ctes(PRICE_ROWS, DAILY_BARS) + "SELECT * FROM daily_bars"
 
-DAILY_OHLCV_EVENT_TIME_SQL = _with(PRICE_ROWS) + r"""
+DAILY_OHLCV_EVENT_TIME_SQL = with_ctes(PRICE_ROWS) + r"""
 SELECT ticker, CAST(ts AS DATE) AS date,
        arg_min(open, (ts, id)) FILTER (WHERE open IS NOT NULL) AS day_open,
        arg_max(close, (ts, id)) FILTER (WHERE close IS NOT NULL) AS day_close,
@@ -141,22 +141,22 @@ FROM price_rows WHERE ts IS NOT NULL
 GROUP BY ticker, CAST(ts AS DATE)
 """
 
-DAILY_RETURN_SQL = _with(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS) + (
+DAILY_RETURN_SQL = with_ctes(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS) + (
     "SELECT ticker, date, daily_return FROM daily_returns"
 )
 
-_INDICATOR_CTES = _with(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS, INDICATORS)
+_INDICATOR_CTES = with_ctes(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS, INDICATORS)
 
 MA_7_SQL = _INDICATOR_CTES + "SELECT ticker, date, ma_7 FROM indicators"
 MA_14_SQL = _INDICATOR_CTES + "SELECT ticker, date, ma_14 FROM indicators"
 VOLATILITY_7_SQL = _INDICATOR_CTES + "SELECT ticker, date, volatility_7 FROM indicators"
 MOVING_AVERAGE_7_SQL = _INDICATOR_CTES + "SELECT ticker, date, ma_7 AS ma FROM indicators"
 
-DAILY_SENTIMENT_SQL = _with(NEWS_ROWS, DAILY_NEWS) + (
+DAILY_SENTIMENT_SQL = with_ctes(NEWS_ROWS, DAILY_NEWS) + (
     "SELECT ticker, date, avg_sentiment, num_articles, positive_ratio FROM daily_news"
 )
 
-JOIN_PRICE_SENTIMENT_SQL = _with(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS, INDICATORS, NEWS_ROWS,
+JOIN_PRICE_SENTIMENT_SQL = with_ctes(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS, INDICATORS, NEWS_ROWS,
                                  DAILY_NEWS, JOINED) + "SELECT * FROM joined"
 
 FILL_MISSING_SENTIMENT_SQL = DAILY_FEATURES_SQL
@@ -181,7 +181,7 @@ DAILY_FEATURES_DEDUPLICATED_SQL = (
     + "SELECT * FROM features"
 )
 
-NEWS_WITHOUT_PRICE_DAYS_SQL = _with(PRICE_ROWS, DAILY_BARS, NEWS_ROWS, DAILY_NEWS) + """
+NEWS_WITHOUT_PRICE_DAYS_SQL = with_ctes(PRICE_ROWS, DAILY_BARS, NEWS_ROWS, DAILY_NEWS) + """
 SELECT n.ticker, n.date, n.news_rows FROM daily_news n
 WHERE NOT EXISTS (SELECT 1 FROM daily_bars b WHERE b.ticker = n.ticker AND b.date = n.date)
 """

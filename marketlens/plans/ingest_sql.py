@@ -1,6 +1,6 @@
 r"""Reference SQL (DuckDB dialect) stating what the ingest and scoring jobs return."""
 
-from marketlens.plans.features_sql import NEWS_TIME_PATTERN, _with
+from marketlens.plans.features_sql import NEWS_TIME_PATTERN, with_ctes
 
 READ_PRICE_BARS_SQL = "SELECT * FROM price_bars"
 
@@ -27,15 +27,15 @@ watch AS (
   FROM watchlist WHERE ticker IS NOT NULL
 )"""
 
-LATEST_BAR_SQL = _with(LATEST) + "SELECT * FROM latest"
+LATEST_BAR_SQL = with_ctes(LATEST) + "SELECT * FROM latest"
 
-FORMAT_TIMES_SQL = _with(LATEST) + """
+FORMAT_TIMES_SQL = with_ctes(LATEST) + """
 SELECT poll_id, ticker, strftime(bar_time, '%Y-%m-%d %H:%M:%S') AS timestamp,
        strftime(polled_at, '%Y-%m-%d %H:%M:%S') AS fetched_at
 FROM latest
 """
 
-QUARANTINE_PRICE_BARS_SQL = _with(LATEST) + """
+QUARANTINE_PRICE_BARS_SQL = with_ctes(LATEST) + """
 SELECT poll_id, ticker, bar_time, 'missing_value' AS reason,
        list_filter([CASE WHEN Open IS NULL OR (NOT isfinite(Open) AND NOT isinf(Open)) THEN 'Open' END,
                     CASE WHEN High IS NULL OR (NOT isfinite(High) AND NOT isinf(High)) THEN 'High' END,
@@ -48,11 +48,11 @@ WHERE Open IS NULL OR (NOT isfinite(Open) AND NOT isinf(Open)) OR High IS NULL O
    OR Close IS NULL OR (NOT isfinite(Close) AND NOT isinf(Close)) OR Volume IS NULL OR (NOT isfinite(Volume) AND NOT isinf(Volume))
 """
 
-FILTER_WATCHLIST_SQL = _with(WATCH) + """
+FILTER_WATCHLIST_SQL = with_ctes(WATCH) + """
 SELECT * FROM price_bars WHERE ticker IN (SELECT ticker FROM watch)
 """
 
-TICKERS_WITHOUT_DATA_SQL = _with(WATCH) + """
+TICKERS_WITHOUT_DATA_SQL = with_ctes(WATCH) + """
 SELECT ticker FROM watch WHERE ticker NOT IN (SELECT ticker FROM price_bars)
 """
 
@@ -92,16 +92,16 @@ FROM (SELECT *, CASE WHEN parsed THEN json_type(body, '$.articles') END AS artic
             FROM news_responses))
 """
 
-FLATTEN_ARTICLES_SQL = _with(RESPONSES) + """
+FLATTEN_ARTICLES_SQL = with_ctes(RESPONSES) + """
 SELECT poll_id, ticker, position, title, source_name, published_at FROM flat
 """
 
-DROP_BLANK_HEADLINES_SQL = _with(RESPONSES) + """
+DROP_BLANK_HEADLINES_SQL = with_ctes(RESPONSES) + """
 SELECT poll_id, ticker, position, title, source_name, published_at FROM flat
 WHERE title IS NOT NULL AND length(title) > 0
 """
 
-QUARANTINE_NEWS_RESPONSES_SQL = _with(RESPONSES) + """
+QUARANTINE_NEWS_RESPONSES_SQL = with_ctes(RESPONSES) + """
 SELECT poll_id, ticker, http_status,
        CASE WHEN http_status IS NULL THEN 'no_response'
             WHEN http_status <> 200 THEN 'http_error'
@@ -110,7 +110,7 @@ FROM responses
 WHERE http_status IS NULL OR http_status <> 200 OR NOT parsed
 """
 
-MATCH_NEWS_TO_TICKERS_SQL = _with(WATCH) + rf"""
+MATCH_NEWS_TO_TICKERS_SQL = with_ctes(WATCH) + rf"""
 SELECT ticker, CAST(rank AS INTEGER) AS rank, article_id, published_utc FROM (
   SELECT m.ticker, m.article_id, m.published_utc,
          row_number() OVER (PARTITION BY m.ticker
@@ -197,16 +197,16 @@ scores AS (
   FROM words w LEFT JOIN sums s ON s.article_id = w.article_id
 )"""
 
-SCORE_SENTIMENT_SQL = _with(SCORES) + "SELECT article_id, score FROM scores"
+SCORE_SENTIMENT_SQL = with_ctes(SCORES) + "SELECT article_id, score FROM scores"
 
-SENTIMENT_LABEL_SQL = _with(SCORES) + """
+SENTIMENT_LABEL_SQL = with_ctes(SCORES) + """
 SELECT article_id, score,
        CASE WHEN score >= 0.05 THEN 'positive' WHEN score <= -0.05 THEN 'negative'
             WHEN score IS NOT NULL THEN 'neutral' END AS label
 FROM scores
 """
 
-INGEST_SUMMARY_SQL = _with(WATCH, LATEST, RESPONSES) + """
+INGEST_SUMMARY_SQL = with_ctes(WATCH, LATEST, RESPONSES) + """
 , accepted_bars AS (
   SELECT * FROM latest
   WHERE ticker IN (SELECT ticker FROM watch)

@@ -84,3 +84,11 @@ def sentiment_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
     news = read_table(spark, folder, "news_sentiment")
     features = feat.daily_features(read_table(spark, folder, "stock_prices"), news)
     return rep.sentiment_return_correlation(features, feat.daily_sentiment(news))
+
+
+def sentiment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: price days, those with news, and the share with news."""
+    return rep.sentiment_coverage(
+        feat.daily_ohlcv(read_table(spark, folder, "stock_prices")),
+        feat.daily_sentiment(read_table(spark, folder, "news_sentiment")),
+    )

@@ -1,10 +1,17 @@
 """Reference SQL (DuckDB dialect) stating what the report jobs return."""
 
 from marketlens.plans.features_sql import (
-    DAILY_BARS, DAILY_RETURNS, FEATURE_CTES, INDICATORS, NEWS_ROWS, PRICE_ROWS, _with,
+    DAILY_BARS,
+    DAILY_NEWS,
+    DAILY_RETURNS,
+    FEATURE_CTES,
+    INDICATORS,
+    NEWS_ROWS,
+    PRICE_ROWS,
+    with_ctes,
 )
 
-DISTINCT_TICKERS_SQL = _with(PRICE_ROWS, DAILY_BARS) + """
+DISTINCT_TICKERS_SQL = with_ctes(PRICE_ROWS, DAILY_BARS) + """
 SELECT CAST(row_number() OVER (ORDER BY ticker) AS INTEGER) AS pos, ticker
 FROM (SELECT DISTINCT ticker FROM daily_bars)
 """
@@ -20,7 +27,7 @@ SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY date) AS INT
 FROM features
 """
 
-PRICE_MA_SERIES_SQL = _with(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS, INDICATORS) + """
+PRICE_MA_SERIES_SQL = with_ctes(PRICE_ROWS, DAILY_BARS, DAILY_RETURNS, INDICATORS) + """
 SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY date) AS INTEGER) AS seq,
        date, day_close, ma_7, ma_14
 FROM indicators
@@ -37,7 +44,7 @@ SELECT * FROM features
 WHERE ticker = (SELECT min(ticker) FROM daily_bars)
 """
 
-RECENT_HEADLINES_SQL = _with(NEWS_ROWS) + """
+RECENT_HEADLINES_SQL = with_ctes(NEWS_ROWS) + """
 SELECT ticker, CAST(rank AS INTEGER) AS rank, id, published_utc, headline, sentiment_label,
        source
 FROM (SELECT *, row_number() OVER (PARTITION BY ticker
@@ -46,7 +53,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ticker
 WHERE rank <= 10
 """
 
-REPOLLED_BARS_REPORT_SQL = _with(PRICE_ROWS) + """
+REPOLLED_BARS_REPORT_SQL = with_ctes(PRICE_ROWS) + """
 SELECT ticker, count(*) AS stored_rows, count(DISTINCT timestamp) AS distinct_bars,
        count(*) - count(DISTINCT timestamp) AS repeated_rows,
        count(*) FILTER (WHERE ts < prior_max) AS late_rows
@@ -71,3 +78,10 @@ FROM paired
 WHERE has_news AND avg_sentiment IS NOT NULL AND next_return IS NOT NULL
 GROUP BY ticker
 """
+
+SENTIMENT_COVERAGE_SQL = with_ctes(PRICE_ROWS, DAILY_BARS, NEWS_ROWS, DAILY_NEWS) + """
+SELECT b.ticker, count(*) AS price_days, count(n.ticker) AS news_days,
+       count(n.ticker) / count(*) AS coverage
+FROM daily_bars b LEFT JOIN daily_news n ON n.ticker = b.ticker AND n.date = b.date
+GROUP BY b.ticker
+"""

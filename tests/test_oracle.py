@@ -45,6 +45,7 @@ CASES = [
     (reports.recent_headlines, reports_sql.RECENT_HEADLINES_SQL),
     (reports.repolled_bars_report, reports_sql.REPOLLED_BARS_REPORT_SQL),
     (reports.sentiment_return_correlation, reports_sql.SENTIMENT_RETURN_CORRELATION_SQL),
+    (reports.sentiment_coverage, reports_sql.SENTIMENT_COVERAGE_SQL),
     (ingest.read_price_bars, ingest_sql.READ_PRICE_BARS_SQL),
     (ingest.normalize_bars, ingest_sql.NORMALIZE_BARS_SQL),
     (ingest.latest_bar, ingest_sql.LATEST_BAR_SQL),
