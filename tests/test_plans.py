@@ -38,6 +38,10 @@ def test_no_python_udf_or_cartesian_product(spark, data_root, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
     for op in FORBIDDEN:
         assert op not in plan, op
+    # No window or aggregate gathers data rows into one partition.  Ticker positions
+    # sum per-partition row counts in one task: one row per partition, not per ticker.
+    if job is not model.align_features:
+        assert "SinglePartition" not in plan
 
 
 def test_ticker_filter_reaches_the_scan(spark, data_root):
