@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -55,7 +55,19 @@ def canonical(df: pd.DataFrame) -> list[tuple]:
                     pass
             out.append(_norm(v))
         rows.append(tuple(out))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _sort_text(x) -> str:
+    return f"{x:.4f}" if isinstance(x, float) else str(x)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> pd.DataFrame:
@@ -70,4 +82,4 @@ def assert_same_rows(spark_df, folder: str, sql: str) -> None:
     g, w = canonical(got), canonical(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
