@@ -39,13 +39,17 @@ def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
-    """Append ``rows`` to the Parquet table at ``path``; earlier files stay untouched."""
-    rows.write.mode("append").parquet(path)
+    """Append ``rows`` to the Parquet table at ``path``; earlier files stay untouched.
+
+    The rebalance hint lets adaptive execution cut the output into files of the
+    advisory size, instead of one small file per shuffle partition of a batch.
+    """
+    rows.hint("rebalance").write.mode("append").parquet(path)
 
 
 def seed_table(stored: DataFrame, path: str) -> None:
     """Start a writable table at ``path`` holding the rows of ``stored``."""
-    stored.write.mode("errorifexists").parquet(path)
+    stored.hint("rebalance").write.mode("errorifexists").parquet(path)
 
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -91,10 +95,19 @@ def replace_table(df: DataFrame, path: str) -> str:
         ]
     version = max(existing + versions + [0]) + 1
     target = f"{path.rstrip('/')}/v={version:08d}"
-    df.write.mode("errorifexists").parquet(target)
+    clustered(df).write.mode("errorifexists").parquet(target)
     return target
 
 
+def clustered(df: DataFrame, keys: tuple[str, ...] = ("ticker", "date")) -> DataFrame:
+    """Rows range-partitioned and sorted on ``keys``, so each file covers a key range.
+
+    Parquet keeps min/max statistics per row group, so a reader filtering one
+    ticker skips the files and row groups of all others.
+    """
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def read_current(spark: SparkSession, path: str, schema=schemas.DAILY_FEATURES) -> DataFrame:
     """The newest committed version of a replace-in-full table."""
     versions = _committed_versions(spark, path)
