@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 PRICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 # Provider publish time: yyyy-MM-ddTHH:mm:ss, optional fraction, then Z or +hh:mm / -hh:mm.
-NEWS_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|([+-])(\d{2}):(\d{2}))$"
+NEWS_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_price_time(text: Column) -> Column:
