@@ -197,3 +197,12 @@ def prediction_confidence(scored: DataFrame) -> DataFrame:
         "confidence",
         F.round(F.when(up, F.col("prob_up")).otherwise(1 - F.col("prob_up")) * 100, 1),
     )
+
+
+def label_balance(training: DataFrame) -> DataFrame:
+    """Per ticker: training rows, up days and their share, to spot one-sided tickers."""
+    return training.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("training_rows"),
+        F.sum("label").cast("bigint").alias("up_rows"),
+        F.avg(F.col("label").cast("double")).alias("up_share"),
+    )

@@ -182,3 +182,8 @@ def materialize_features(spark: SparkSession, folder: str, table: str | None = N
     st.replace_table(_features(spark, folder), path)
     return st.read_current(spark, path)
 
+
+
+def label_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: how many training rows the model gets and how many are up days."""
+    return mdl.label_balance(training_set(spark, folder))

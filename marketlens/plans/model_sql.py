@@ -45,3 +45,10 @@ WHERE EXISTS (SELECT 1 FROM daily_news n WHERE n.ticker = l.ticker AND n.date =
   AND positive_ratio IS NOT NULL AND day_volume IS NOT NULL AND daily_return IS NOT NULL
   AND ma_7 IS NOT NULL AND ma_14 IS NOT NULL AND volatility_7 IS NOT NULL
 """
+
+LABEL_BALANCE_SQL = f"""
+WITH training AS ({TRAINING_SET_SQL})
+SELECT ticker, count(*) AS training_rows, CAST(sum(label) AS BIGINT) AS up_rows,
+       avg(CAST(label AS DOUBLE)) AS up_share
+FROM training GROUP BY ticker
+"""

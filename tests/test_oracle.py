@@ -65,6 +65,7 @@ CASES = [
     (model.align_features, model_sql.ALIGN_FEATURES_SQL),
     (model.next_day_label, model_sql.NEXT_DAY_LABEL_SQL),
     (model.training_set, model_sql.TRAINING_SET_SQL),
+    (model.label_balance, model_sql.LABEL_BALANCE_SQL),
     (model.materialize_features, features_sql.DAILY_FEATURES_SQL),
 ]
 
