@@ -175,10 +175,15 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """``prediction`` (1 = up), ``prob_up`` and ``status`` for every feature row.
 
     Rows missing one of the eight inputs are not scored: both outputs are null and
-    ``status`` is ``insufficient_history``.
+    ``status`` is ``insufficient_history``.  An input column the rows lack
+    altogether is taken as 0, as the model's input order requires a value there.
     """
+    present = features
+    for c in MODEL_INPUTS:
+        if c not in present.columns:
+            present = present.withColumn(c, F.lit(0).cast("double"))
     complete = complete_inputs()
-    scored = model.transform(features)
+    scored = model.transform(present)
     prob_up = vector_to_array(F.col("probability"))[1]
     return scored.select(
         *[c for c in features.columns],

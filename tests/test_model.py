@@ -136,3 +136,10 @@ def test_one_hot_with_a_given_ticker_list(spark, data_root):
     rows = jobs.one_hot_ticker(spark, folder, tickers=["ZZZZ", first, first]).collect()
     assert {len(r.indicators) for r in rows} == {2}
     assert all(r.indicators == ([1, 0] if r.ticker == first else [0, 0]) for r in rows)
+
+
+def test_absent_input_column_is_taken_as_zero(spark, trained):
+    rows = _planted(spark, n=3).drop("label", "volatility_7")
+    got = mdl.score(trained.model, rows).collect()
+    assert len(got) == 9 and all(r.status == "ok" and r.prediction in (0, 1) for r in got)
+    assert "volatility_7" not in rows.columns
