@@ -149,25 +149,26 @@ def train_direction_model(training: DataFrame, **forest) -> TrainedModel:
     runs see the same partitions in the same order and the seeded forest repeats;
     the partition count follows the row count, so a small set is not spread thin.
     """
-    counts = training.agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("up")
-    ).first()
-    n, up = int(counts["n"]), int(counts["up"])
-    if n == 0:
-        raise TrainingDataError("the training set is empty")
-    if up in (0, n):
-        raise TrainingDataError("the training set has a single class")
-    partitions = -(-n // TRAIN_ROWS_PER_PARTITION)
-    ordered = (
-        training.repartition(partitions, *KEY)
-        .sortWithinPartitions(*KEY)
-        .withColumn("label", F.col("label").cast("double"))
-        .persist()
-    )
+    # The checks, the partitioning and the fit all read the rows: compute them once.
+    training = training.persist()
     try:
+        counts = training.agg(
+            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("up")
+        ).first()
+        n, up = int(counts["n"]), int(counts["up"])
+        if n == 0:
+            raise TrainingDataError("the training set is empty")
+        if up in (0, n):
+            raise TrainingDataError("the training set has a single class")
+        partitions = -(-n // TRAIN_ROWS_PER_PARTITION)
+        ordered = (
+            training.repartition(partitions, *KEY)
+            .sortWithinPartitions(*KEY)
+            .withColumn("label", F.col("label").cast("double"))
+        )
         model = direction_pipeline(**forest).fit(ordered)
     finally:
-        ordered.unpersist()
+        training.unpersist()
     return TrainedModel(model=model, training_rows=n, up_rows=up)
 
 
