@@ -79,12 +79,17 @@ def approx_unique_headlines(news: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def _chunk_width(df: DataFrame, rows_per_chunk: int) -> int:
-    stats = df.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0], stats[1], stats[2]
+    """Id range per chunk so that chunks hold about ``rows_per_chunk`` rows.
+
+    The range is taken between the 0.1 % and 99.9 % id quantiles, so a few outlying
+    ids cannot stretch the chunks until one of them holds most rows.
+    """
+    n = df.count()
     if not n:
         return 1
+    lo, hi = df.approxQuantile("id", [0.001, 0.999], 0.0001)
     chunks = max(1, n // rows_per_chunk)
-    return max(1, (hi - lo) // chunks + 1)
+    return max(1, int(hi - lo) // chunks + 1)
 
 
 def prior_max(df: DataFrame, value: str, rows_per_chunk: int = 1 << 20) -> DataFrame:
