@@ -185,3 +185,36 @@ def sentiment_coverage(daily_prices: DataFrame, sentiment: DataFrame) -> DataFra
         F.count_if(F.col("_news").isNotNull()).alias("news_days"),
     )
     return counted.withColumn("coverage", F.col("news_days") / F.col("price_days"))
+
+
+def price_day_gaps(daily_prices: DataFrame) -> DataFrame:
+    """Per ticker: trading days inside its first-to-last span that have no daily bar.
+
+    The trading calendar is every date on which some ticker has a bar.  Row windows
+    skip such gaps, so a ticker with many missing days has moving averages that
+    reach further back in time than their length suggests.  The count of calendar
+    days in a span comes from the positions of its two end dates in the calendar,
+    so no ticker is paired with every date.
+    """
+    calendar = with_global_position(
+        daily_prices.select("date").distinct(), [F.col("date")], "_day", "long"
+    )
+    spans = daily_prices.groupBy("ticker").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("price_days"),
+    )
+    first = calendar.select(F.col("date").alias("first_date"), F.col("_day").alias("_from"))
+    last = calendar.select(F.col("date").alias("last_date"), F.col("_day").alias("_to"))
+    return (
+        spans.join(first, "first_date")
+        .join(last, "last_date")
+        .select(
+            "ticker",
+            "first_date",
+            "last_date",
+            (F.col("_to") - F.col("_from") + 1).alias("trading_days"),
+            "price_days",
+            (F.col("_to") - F.col("_from") + 1 - F.col("price_days")).alias("missing_days"),
+        )
+    )

@@ -92,3 +92,8 @@ def sentiment_coverage(spark: SparkSession, folder: str) -> DataFrame:
         feat.daily_ohlcv(read_table(spark, folder, "stock_prices")),
         feat.daily_sentiment(read_table(spark, folder, "news_sentiment")),
     )
+
+
+def price_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: trading days in its span without a daily bar."""
+    return rep.price_day_gaps(feat.daily_ohlcv(read_table(spark, folder, "stock_prices")))

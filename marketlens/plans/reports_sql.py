@@ -85,3 +85,18 @@ SELECT b.ticker, count(*) AS price_days, count(n.ticker) AS news_days,
 FROM daily_bars b LEFT JOIN daily_news n ON n.ticker = b.ticker AND n.date = b.date
 GROUP BY b.ticker
 """
+
+PRICE_DAY_GAPS_SQL = with_ctes(PRICE_ROWS, DAILY_BARS) + """
+, calendar AS (SELECT DISTINCT date FROM daily_bars),
+spans AS (
+  SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS price_days
+  FROM daily_bars GROUP BY ticker
+)
+SELECT s.ticker, s.first_date, s.last_date,
+       (SELECT count(*) FROM calendar c WHERE c.date BETWEEN s.first_date AND s.last_date)
+         AS trading_days,
+       s.price_days,
+       (SELECT count(*) FROM calendar c WHERE c.date BETWEEN s.first_date AND s.last_date)
+         - s.price_days AS missing_days
+FROM spans s
+"""

@@ -46,6 +46,7 @@ CASES = [
     (reports.repolled_bars_report, reports_sql.REPOLLED_BARS_REPORT_SQL),
     (reports.sentiment_return_correlation, reports_sql.SENTIMENT_RETURN_CORRELATION_SQL),
     (reports.sentiment_coverage, reports_sql.SENTIMENT_COVERAGE_SQL),
+    (reports.price_day_gaps, reports_sql.PRICE_DAY_GAPS_SQL),
     (ingest.read_price_bars, ingest_sql.READ_PRICE_BARS_SQL),
     (ingest.normalize_bars, ingest_sql.NORMALIZE_BARS_SQL),
     (ingest.latest_bar, ingest_sql.LATEST_BAR_SQL),
