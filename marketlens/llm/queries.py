@@ -96,12 +96,14 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the strict spans, and all spans."""
     found = find_personal_data(read(spark, folder, "documents").select("doc_id", "text"))
-    strict = F.filter("spans", lambda s: s["kind"].isin(*STRICT))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-          for kind in STRICT],
-        F.sha2(spans_text(strict), 256).alias("base_sha256"),
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in STRICT],
+        F.sha2(spans_text(of(*STRICT)), 256).alias("base_sha256"),
         spans_text(F.col("spans")).alias("spans"),
     )
 

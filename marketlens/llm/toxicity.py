@@ -1,15 +1,16 @@
 """Toxic spans by a linear-chain conditional random field.
 
-Labels exist for whole documents, so tokens are labelled from them first.  A word, or the start
-of a word, that stands in many different surroundings in toxic documents and hardly any in clean
-ones is evidence; a token of a toxic document with strong evidence is a toxic one.  Counting
-surroundings rather than documents keeps thousands of copies of one text from making its words
-look typical.
+Labels exist for whole documents, so tokens are labelled from them first.  A word that stands in
+many different surroundings in toxic documents and hardly any in clean ones is evidence, and so is
+the start that many such words share; a token of a toxic document with strong evidence is a toxic
+one.  Counting surroundings rather than documents keeps thousands of copies of one text from
+making its words look typical.
 
 The field then learns, from sentences with these token labels, how much each kind of evidence
 weighs and how toxic tokens follow each other.  Forward and backward passes over a sentence give
-every token's probability.  A document scores as its most probable token, and the probable tokens
-are the offending places.
+every token's probability.  The probable tokens are the offending places, and a logistic regression
+on their number, density and highest probability gives the document's score: one doubtful word in a
+long text says little, several say much.
 """
 
 from __future__ import annotations
@@ -26,18 +27,27 @@ from pyspark.sql import functions as F
 from marketlens.llm.shared import settled
 
 MAX_TRAINING_DOCS = 20_000  # half of them toxic, if there are as many
-MAX_TRAINING_SENTENCES = 20_000
+MAX_TRAINING_SENTENCES = 10_000
 MAX_ENTRIES = 200_000  # words, and word starts, with known evidence
 PREFIXES = range(3, 8)
 _FEW_PLACES = 3  # evidence from fewer surroundings is not kept
+_DOUBT = 5  # surroundings that every word is credited with in both kinds of documents
 _STRONG = 2.5  # log odds from which a token of a toxic document counts as toxic
 _LONGEST_CHAIN = 64  # tokens; longer sentences are cut
+_LONGEST_TRAINING_CHAIN = 24
 _TOKENS_AT_ONCE = 1_000_000
 _CACHED_WORDS = 400_000
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?\n]")
 _BREAKS = frozenset(".!?\n")
 
 
+def _lowered(text: str | None) -> str:
+    """``text`` in lower case, character by character where some would become two."""
+    text = text or ""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else "".join(c.lower()[0] for c in text)
+
+
 def _steps(odds: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """Forward messages of chains of one length, normalised at each token: (chain, token, state)."""
     toxic = np.exp(np.clip(odds, -30, 30))
@@ -65,6 +75,12 @@ def chain_marginals(odds: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return both[..., 1] / both.sum(axis=2)
 
 
+def document_signs(marginals: np.ndarray) -> list[float]:
+    """A constant, and how many tokens are toxic, how dense they are and how sure the surest is."""
+    toxic = marginals.sum()
+    return [1.0, np.log1p(toxic), np.log1p(100 * toxic / len(marginals)), marginals.max()]
+
+
 @dataclass
 class ToxicityModel:
     """Evidence per word and word start, and the field's weights."""
@@ -72,6 +88,7 @@ class ToxicityModel:
     evidence: dict[str, float] = field(default_factory=dict)  # starts of words end in "-"
     weights: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, -6.0]))
     moves: np.ndarray = field(default_factory=lambda: np.ones((2, 2)))
+    document: np.ndarray = field(default_factory=lambda: np.array([-6.0, 0.0, 0.0, 0.0]))
 
     def looks(self, word: str) -> tuple[float, float, float]:
         """Evidence of the word, of its longest known start, and a constant."""
@@ -81,6 +98,10 @@ class ToxicityModel:
         )
         return self.evidence.get(word, 0.0), start, 1.0
 
+    def score(self, marginals: np.ndarray) -> float:
+        """The probability that a document with these tokens is toxic."""
+        return float(1 / (1 + np.exp(-np.dot(self.document, document_signs(marginals)))))
+
     def odds(self, word: str) -> float:
         return float(np.dot(self.weights, self.looks(word)))
 
@@ -124,7 +145,7 @@ class ToxicityScorer:
         for text in texts:
             if len(self._known) > _CACHED_WORDS:
                 self._forget()
-            tokens = _TOKENS.findall((text or "").lower())
+            tokens = _TOKENS.findall(_lowered(text))
             # A sentence end behind every text keeps texts apart.
             held.append(np.fromiter(map(self._odds, [*tokens, "."]), np.float64, len(tokens) + 1))
             waiting += len(tokens)
@@ -141,14 +162,12 @@ class ToxicityScorer:
 def toxic_places(text: str, marginals: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """Start and end (code points) of the tokens whose probability reaches ``threshold``."""
     hits = set(np.flatnonzero(marginals >= threshold).tolist())
-    lowered = text.lower()
-    if len(lowered) != len(text):  # a few capitals become two characters
-        lowered = "".join(c.lower()[0] for c in text)
-    return [m.span() for i, m in enumerate(_TOKENS.finditer(lowered)) if i in hits]
+    return [m.span() for i, m in enumerate(_TOKENS.finditer(_lowered(text))) if i in hits]
 
 
 def _evidence(sample: DataFrame, max_entries: int) -> dict[str, float]:
-    """Log odds of words and word starts, by the number of different words they follow."""
+    """Log odds of words, by the number of different words they follow, and of word starts, by the
+    number of different words that have them."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     places = (
         sample.select("toxic", words.alias("words"))
@@ -165,7 +184,7 @@ def _evidence(sample: DataFrame, max_entries: int) -> dict[str, float]:
     starts = by_word.select("toxic", "clean", F.explode(F.array(*[
         F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit("-"))) for n in PREFIXES
     ])).alias("word")).where("word IS NOT NULL").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+        F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("clean") > 0).alias("clean")
     )
     ratio, found = total[0] / total[1], {}
     for table in (by_word.select("word", "toxic", "clean"), starts):
@@ -173,15 +192,17 @@ def _evidence(sample: DataFrame, max_entries: int) -> dict[str, float]:
             F.desc(F.col("toxic") + F.col("clean")), "word"
         ).limit(max_entries)
         for word, toxic, clean in frequent.toLocalIterator():
-            found[word] = float(np.log((toxic + 2 * ratio) / (clean + 2) / ratio))
+            found[word] = float(
+                np.log((toxic + _DOUBT * ratio) / (clean + _DOUBT) / ratio)
+            )
     return found
 
 
-def _fit_field(model: ToxicityModel, sentences: list[tuple[int, str]], steps: int = 150) -> None:
+def _fit_field(model: ToxicityModel, sentences: list[tuple[int, str]], steps: int = 60) -> None:
     """Maximise the likelihood of the token labels of ``sentences`` (document label, text)."""
     by_length: dict[int, list] = {}
     for toxic, sentence in sentences:
-        looks = np.array([model.looks(w) for w in _TOKENS.findall(sentence)[:_LONGEST_CHAIN]])
+        looks = np.array([model.looks(w) for w in _TOKENS.findall(sentence)[:_LONGEST_TRAINING_CHAIN]])
         if len(looks):
             labels = (looks[:, :2].max(axis=1) >= _STRONG) & bool(toxic)
             by_length.setdefault(len(looks), []).append((looks, labels.astype(int)))
@@ -207,6 +228,29 @@ def _fit_field(model: ToxicityModel, sentences: list[tuple[int, str]], steps: in
     model.weights, model.moves = weights, np.exp(moves)
 
 
+def _fit_documents(model: ToxicityModel, sample: DataFrame, shares: dict[int, float]) -> None:
+    """Fit the document score on the sample, each kind of document weighted as often as it occurs."""
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def signs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = ToxicityScorer(shared.value)
+        for frame in frames:
+            found = [document_signs(m) for m in scorer.scores(list(frame["text"]))]
+            yield pd.DataFrame({"toxic": frame["toxic"].to_numpy(), "signs": found})
+
+    rows = sample.mapInPandas(signs, "toxic int, signs array<double>").collect()
+    x, y = np.array([r.signs for r in rows]), np.array([r.toxic for r in rows], float)
+    often = np.array([1 / shares[r.toxic] for r in rows])
+    often /= often.mean()
+    weights = np.zeros(x.shape[1])
+    for _ in range(30):  # Newton's method
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (often * (y - p)) - 0.1 * weights
+        bend = (x * (often * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(x.shape[1])
+        weights += np.linalg.solve(bend, slope)
+    model.document = weights
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS,
                        max_sentences: int = MAX_TRAINING_SENTENCES,
                        max_entries: int = MAX_ENTRIES) -> ToxicityModel:
@@ -220,9 +264,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_T
         F.max("toxic").alias("toxic")))
     n = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    share = F.when(F.col("toxic") == 1, max_docs / 2 / n.get(1, 1)).otherwise(
-        (max_docs - min(n.get(1, 0), max_docs / 2)) / n.get(0, 1))
-    chosen = known.where(place < share * 1_000_000)
+    shares = {
+        1: min(1.0, max_docs / 2 / n.get(1, 1)),
+        0: min(1.0, (max_docs - min(n.get(1, 0), max_docs / 2)) / n.get(0, 1)),
+    }
+    chosen = known.where(place < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]) * 1_000_000)
     # The chosen ids are few by construction, so the texts stay where they are.
     sample = settled(
         docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
@@ -234,13 +280,14 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_T
         picked = split.where("length(s) > 2").distinct().withColumn("at", F.row_number().over(mixed))
         _fit_field(model, [tuple(r) for r in picked.where(F.col("at") <= max_sentences // 2).select(
             "toxic", "s").collect()])
+        _fit_documents(model, sample, shares)
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Column:
     """A struct column for the ``text`` of ``docs``: ``score`` (0 to 1) and the toxic ``places``.
 
-    Null texts and texts without words score 0 and have no places.
+    Null texts and texts without words score as texts without evidence do, near 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -250,8 +297,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
         for texts in batches:
             scores, places = [], []
             for text, marginals in zip(texts, scorer.scores(list(texts))):
-                scores.append(float(marginals.max()))
-                found = toxic_places(text, marginals, threshold) if scores[-1] >= threshold else []
+                scores.append(shared.value.score(marginals))
+                any_toxic = marginals.max() >= threshold
+                found = toxic_places(text, marginals, threshold) if any_toxic else []
                 places.append([{"start": s, "end": e} for s, e in found])
             yield pd.DataFrame({"score": scores, "places": places})
 
