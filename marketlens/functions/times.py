@@ -9,10 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Stored bar time: exactly yyyy-MM-dd HH:mm:ss.
-PRICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+PRICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
-# Provider publish time: yyyy-MM-ddTHH:mm:ss, optional fraction, then Z or +hh:mm / -hh:mm.
-NEWS_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})$"
+# Provider publish time: yyyy-MM-ddTHH:mm:ss, optional fraction of any length, then Z or
+# +hh:mm / -hh:mm of less than a day.
+NEWS_TIME_PATTERN = (
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
+)
+# Length of HH:mm:ss with a fraction in microseconds; further digits are cut off.
+_LONGEST_TIME = 15
 
 
 def parse_price_time(text: Column) -> Column:
@@ -40,7 +45,7 @@ def parse_news_time(text: Column) -> Column:
         F.when(
             ok,
             F.concat(text.substr(F.lit(1), F.lit(10)), F.lit(" "),
-                     text.substr(F.lit(12), n - zone_len - 11)),
+                     text.substr(F.lit(12), F.least(n - zone_len - 11, F.lit(_LONGEST_TIME)))),
         )
     )
     sign = F.when(text.substr(n - 5, F.lit(1)) == "-", -1).otherwise(1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.times import wall_clock_text
 from marketlens.functions.values import is_missing, nan_to_null
+from marketlens.operators.features import bar_aggregates
 from marketlens.operators.watchlist import watchlist_tickers
 
 POLL_KEY = ["poll_id", "ticker"]
@@ -96,3 +97,21 @@ def tickers_without_data(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
     seen = bars.select("ticker").distinct()
     return watchlist_tickers(watchlist).join(seen, "ticker", "left_anti")
 
+
+def full_session_ohlcv(bars: DataFrame) -> DataFrame:
+    """One bar per ticker and day from every 5-minute bar that polls returned.
+
+    Of the rows with one ticker and bar time the one polled last counts, as it is.  The choice is
+    an aggregate, so copies of a busy ticker's bars shrink before the shuffle.
+    """
+    last = (
+        bars.groupBy("ticker", "bar_time")
+        .agg(F.max_by(F.struct(*BAR_VALUES), F.struct("polled_at", "poll_id")).alias("_v"),
+             F.max("poll_id").alias("poll_id"))
+        .select("ticker", "bar_time", "poll_id", "_v.*")
+    )
+    return (
+        normalize_bars(last).withColumn("date", F.to_date("bar_time"))
+        .groupBy("ticker", "date")
+        .agg(F.count(F.lit(1)).alias("bars"), *bar_aggregates(F.col("bar_time")))
+    )

@@ -52,16 +52,22 @@ def daily_ohlcv(prices: DataFrame, order: str = "arrival") -> DataFrame:
     else:
         raise ValueError(f"order must be 'arrival' or 'event_time', not {order!r}")
 
+    return rows.groupBy(*KEY).agg(*bar_aggregates(first_key))
+
+
+def bar_aggregates(order: Column) -> list[Column]:
+    """One bar from the rows of a group: first open and last close by ``order``, nulls skipped."""
+
     def keyed(value: str) -> Column:
-        return F.when(F.col(value).isNotNull(), first_key)
+        return F.when(F.col(value).isNotNull(), order)
 
-    return rows.groupBy(*KEY).agg(
+    return [
         F.min_by("open", keyed("open")).alias("day_open"),
         F.max_by("close", keyed("close")).alias("day_close"),
         F.max("high").alias("day_high"),
         F.min("low").alias("day_low"),
         F.coalesce(F.sum("volume"), F.lit(0).cast("bigint")).alias("day_volume"),
-    )
+    ]
 
 
 def daily_return(day_open: Column, day_close: Column) -> Column:
@@ -104,6 +110,11 @@ def with_indicators(daily: DataFrame, short: int = 7, long: int = 14, vol: int =
     )
 
 
+def score_sum(score: str = "sentiment_score") -> Column:
+    """Sum of scores in exact decimals, so it never depends on the order of the rows."""
+    return F.sum(F.col(score).try_cast("decimal(28,18)"))
+
+
 def daily_sentiment(news: DataFrame, with_rows: bool = False) -> DataFrame:
     """Mean score, scored count and positive share per ticker and UTC day.
 
@@ -112,7 +123,9 @@ def daily_sentiment(news: DataFrame, with_rows: bool = False) -> DataFrame:
     """
     rows = with_news_time(scan_news(news)).where(F.col("date").isNotNull())
     aggs = [
-        F.avg("sentiment_score").alias("avg_sentiment"),
+        F.try_divide(
+            score_sum().cast("double"), F.count("sentiment_score").cast("double")
+        ).alias("avg_sentiment"),
         F.count("sentiment_score").alias("num_articles"),
         F.avg(
             F.when(F.col("sentiment_label").eqNullSafe("positive"), 1.0).otherwise(0.0)

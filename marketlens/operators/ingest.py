@@ -20,20 +20,20 @@ from marketlens.operators import bars as bar_ops
 from marketlens.operators import news as news_ops
 from marketlens.operators.ids import assign_ids
 from marketlens.operators.sentiment import score_texts
-from marketlens.operators.watchlist import filter_watchlist, watchlist_tickers
+from marketlens.operators.watchlist import filter_watchlist
 
 ARRIVAL_ORDER = ["polled_at", "poll_id", "ticker"]
 
 
 @dataclass
 class PriceBatch:
-    accepted: DataFrame  # rows in the stored price layout, with new ids
+    accepted: DataFrame  # rows in the stored price layout, with new ids and their poll_id
     rejected: DataFrame  # newest poll bars that were not stored, with the reason
 
 
 @dataclass
 class NewsBatch:
-    accepted: DataFrame  # rows in the stored headline layout, with new ids
+    accepted: DataFrame  # rows in the stored headline layout, with new ids and their poll_id
     rejected: DataFrame  # responses that could not be ingested, with the reason
 
 
@@ -46,7 +46,7 @@ def prices_from_candidates(latest: DataFrame, base_id: int) -> PriceBatch:
     """Stored price rows and rejections from the newest poll bars."""
     accepted = assign_ids(bar_ops.accepted_bars(latest), base_id, ARRIVAL_ORDER)
     return PriceBatch(
-        accepted=bar_ops.to_stored_prices(accepted),
+        accepted=bar_ops.to_stored_prices(accepted, extra=("poll_id",)),
         rejected=bar_ops.quarantine_price_bars(latest),
     )
 
@@ -66,7 +66,7 @@ def scored_headlines(
             "poll_id", "ticker", "position", "polled_at", "title", "source_name", "published_at"
         ),
         "title",
-        ["poll_id", "ticker", "position", "polled_at", "source_name", "published_at"],
+        ["poll_id", "ticker", "position", "polled_at", "title", "source_name", "published_at"],
         lexicon,
         modifiers,
         score="sentiment_score",
@@ -76,9 +76,7 @@ def scored_headlines(
 
 def parsed_poll_responses(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each (poll_id, ticker) response of a watchlist ticker once, its body parsed."""
-    return news_ops.parse_bodies(
-        news_ops.distinct_responses(filter_watchlist(responses, watchlist))
-    )
+    return news_ops.distinct_parsed(filter_watchlist(responses, watchlist))
 
 
 def news_from_parsed(
@@ -96,6 +94,7 @@ def news_from_parsed(
         "sentiment_score",
         "sentiment_label",
         wall_clock_text(F.col("polled_at")).alias("fetched_at"),
+        "poll_id",
     )
     return NewsBatch(accepted=accepted, rejected=news_ops.rejected_parsed(parsed))
 
@@ -115,32 +114,24 @@ def prepare_news(
 def ingest_summary(
     bars: DataFrame, responses: DataFrame, watchlist: DataFrame
 ) -> DataFrame:
-    """Per watchlist ticker seen in the landed data: what its polls delivered."""
-    listed = watchlist_tickers(watchlist)
-    seen = bars.select("ticker").union(responses.select("ticker")).distinct()
-    tickers = listed.join(seen, "ticker")
-    # One pass over the bars: the newest bar of each poll both counts the polls
-    # (one row per poll and ticker) and supplies the accepted bars.
-    latest = newest_poll_bars(bars, watchlist)
-    polls = latest.groupBy("ticker").agg(F.count(F.lit(1)).alias("bar_polls"))
-    accepted = bar_ops.accepted_bars(latest)
-    last = accepted.groupBy("ticker").agg(
-        F.max(F.struct("bar_time", "polled_at", "Close")).alias("_last")
-    )
-    ok = news_ops.accepted_responses(responses)
-    fetched = ok.groupBy("ticker").agg(
-        F.sum(F.coalesce(F.size("doc.articles"), F.lit(0))).alias("articles_fetched")
-    )
-    flat = news_ops.flatten_articles(ok)
-    stored = news_ops.drop_blank_headlines(flat).groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("articles_stored")
+    """Per watchlist ticker seen in the landed data: what its polls delivered.
+
+    Bars and responses are each read once and summed up per ticker; a ticker that occurs in
+    either has a row on that side.
+    """
+    # The newest bar of each poll counts the polls and supplies the accepted bars.
+    ok = F.size("bad_columns") == 0
+    bar_side = bar_ops.with_bad_columns(newest_poll_bars(bars, watchlist)).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bar_polls"),
+        F.max(F.when(ok, F.struct("bar_time", "polled_at", "Close"))).alias("_last"),
     )
-    out = (
-        tickers.join(polls, "ticker", "left")
-        .join(last, "ticker", "left")
-        .join(fetched, "ticker", "left")
-        .join(stored, "ticker", "left")
+    fetched = F.when((F.col("http_status") == 200) & F.col("parsed"), F.col("articles"))
+    titled = F.filter(fetched, lambda a: F.length(a["title"]) > 0)
+    news_side = parsed_poll_responses(responses, watchlist).groupBy("ticker").agg(
+        F.sum(F.when(fetched.isNotNull(), F.size(fetched))).alias("articles_fetched"),
+        F.sum(F.when(fetched.isNotNull(), F.size(titled))).alias("articles_stored"),
     )
+    out = bar_side.join(news_side, "ticker", "full")
     return out.select(
         "ticker",
         F.coalesce("bar_polls", F.lit(0)).cast("bigint").alias("bar_polls"),

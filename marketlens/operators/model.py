@@ -28,7 +28,7 @@ NUM_TREES = 100
 MAX_DEPTH = 10
 SEED = 42
 # Training rows per partition; the training set is split into as many partitions as needed.
-TRAIN_ROWS_PER_PARTITION = 200_000
+TRAIN_ROWS_PER_PARTITION = 20_000
 
 
 def next_day_label(features: DataFrame) -> DataFrame:
@@ -49,11 +49,14 @@ def complete_inputs():
     return ok
 
 
-def training_set(labelled: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Days with both price and news, a known label and all eight inputs."""
+def training_set(labelled: DataFrame, sentiment: DataFrame, *keep: str) -> DataFrame:
+    """Days with both price and news, a known label and all eight inputs.
+
+    Further columns of ``labelled`` named in ``keep`` are passed on.
+    """
     with_news = labelled.join(sentiment.select(*KEY), KEY, "left_semi")
     return with_news.where(F.col("label").isNotNull() & complete_inputs()).select(
-        *KEY, *MODEL_INPUTS, "label"
+        *KEY, *MODEL_INPUTS, "label", *keep
     )
 
 
@@ -212,3 +215,36 @@ def label_balance(training: DataFrame) -> DataFrame:
         F.sum("label").cast("bigint").alias("up_rows"),
         F.avg(F.col("label").cast("double")).alias("up_share"),
     )
+
+
+def direction_backtest(rows: DataFrame, **forest) -> DataFrame:
+    """Accuracy by month of models that know only the days before it.
+
+    ``rows`` is a training set with ``next_date``, the day that decides the label.  Every month but
+    the first gets a model of its own, so the loop is as long as the calendar, not the data.
+    """
+    spark = rows.sparkSession
+    month = F.to_date(F.date_trunc("month", "date"))
+    rows = rows.persist()
+    results = []
+    try:
+        months = sorted(r[0] for r in rows.select(month).distinct().collect())
+        for cut in months[1:]:
+            known = rows.where((F.col("date") < F.lit(cut)) & (F.col("next_date") < F.lit(cut)))
+            test = rows.where(month == F.lit(cut))
+            right = F.lit(None).cast("int")
+            try:
+                model = train_direction_model(known.drop("next_date"), **forest).model
+                test = score(model, test)
+                right = (F.col("prediction") == F.col("label")).cast("int")
+            except TrainingDataError:
+                pass  # this month has no model; the others go on
+            n, up, correct = test.agg(F.count(F.lit(1)), F.sum("label"), F.sum(right)).first()
+            accuracy = None if correct is None else correct / n
+            results.append((cut, known.count(), n, up, correct, accuracy))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        results, "cut date, train_rows bigint, test_rows bigint, test_up_rows bigint, "
+                 "correct bigint, accuracy double"
+    )

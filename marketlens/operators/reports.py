@@ -12,8 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.features import with_news_time, with_price_time
+from marketlens.operators.features import (
+    daily_ohlcv,
+    daily_return,
+    score_sum,
+    with_news_time,
+    with_price_time,
+)
 from marketlens.operators.ranking import top_n_per_group, with_global_position
+from marketlens.operators.watchlist import bounded_broadcast
+from marketlens.sources.tables import scan_news
+
 
 def distinct_tickers(daily: DataFrame) -> DataFrame:
     """Sorted tickers that have daily price rows, numbered in code-point order."""
@@ -54,8 +63,11 @@ def _text(value: Column, fmt: str) -> Column:
     return F.when(value.isNotNull(), F.format_string(fmt, value))
 
 
-def ticker_kpis(latest: DataFrame) -> DataFrame:
-    """The four tile numbers of each ticker's newest day, as numbers and display text."""
+def ticker_kpis(latest: DataFrame, *keep: str) -> DataFrame:
+    """The four tile numbers of each ticker's newest day, as numbers and display text.
+
+    Further columns of ``latest`` named in ``keep`` are passed on.
+    """
     return latest.select(
         "ticker",
         "date",
@@ -66,15 +78,20 @@ def ticker_kpis(latest: DataFrame) -> DataFrame:
         _text(F.col("day_close"), "$%.2f").alias("close_text"),
         _text(F.col("daily_return") * 100, "%.2f%%").alias("return_text"),
         _text(F.col("avg_sentiment"), "%.3f").alias("sentiment_text"),
+        *keep,
     )
 
 
-def approx_unique_headlines(news: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Stored rows and an estimate of distinct headline texts per ticker and UTC day."""
+def approx_unique_headlines(news: DataFrame, lg_registers: int = 12) -> DataFrame:
+    """Stored rows and an estimate of distinct headline texts per ticker and UTC day.
+
+    The sketch counts small groups exactly and switches to 2**``lg_registers`` registers later.
+    """
     rows = with_news_time(news).where(F.col("date").isNotNull())
     return rows.groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("stored_rows"),
-        F.approx_count_distinct("headline", rsd).cast("double").alias("approx_unique"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("headline", F.lit(lg_registers)))
+        .cast("double").alias("approx_unique"),
     )
 
 
@@ -151,18 +168,19 @@ def repolled_bars_report(prices: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_return_correlation(features: DataFrame, sentiment: DataFrame) -> DataFrame:
+def sentiment_return_correlation(features: DataFrame) -> DataFrame:
     """Per ticker: how well a news day's sentiment lines up with the next day's return.
 
-    Each day with news is paired with the daily return of the ticker's next trading
-    row (taken over all feature rows, before keeping news days).  ``pairs`` counts
+    Each price day with scored news is paired with the daily return of the ticker's next
+    trading row (taken over all rows).  ``features`` must hold sentiment as it is, not
+    filled with zeros.  ``pairs`` counts
     pairs with both values; ``correlation`` is their Pearson correlation, null when
     fewer than two pairs or a constant side leaves it undefined.
     """
     nxt = F.lead("daily_return").over(Window.partitionBy("ticker").orderBy("date"))
-    paired = features.withColumn("next_return", nxt).join(
-        sentiment.select("ticker", "date"), ["ticker", "date"], "left_semi"
-    ).where(F.col("avg_sentiment").isNotNull() & F.col("next_return").isNotNull())
+    paired = features.withColumn("next_return", nxt).where(
+        F.col("avg_sentiment").isNotNull() & F.col("next_return").isNotNull()
+    )
     return paired.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.nanvl(F.corr("avg_sentiment", "next_return"), F.lit(None).cast("double")).alias(
@@ -207,8 +225,8 @@ def price_day_gaps(daily_prices: DataFrame) -> DataFrame:
     first = calendar.select(F.col("date").alias("first_date"), F.col("_day").alias("_from"))
     last = calendar.select(F.col("date").alias("last_date"), F.col("_day").alias("_to"))
     return (
-        spans.join(first, "first_date")
-        .join(last, "last_date")
+        spans.join(bounded_broadcast(first), "first_date")
+        .join(bounded_broadcast(last), "last_date")
         .select(
             "ticker",
             "first_date",
@@ -218,3 +236,34 @@ def price_day_gaps(daily_prices: DataFrame) -> DataFrame:
             (F.col("_to") - F.col("_from") + 1 - F.col("price_days")).alias("missing_days"),
         )
     )
+
+
+def weekly_market_report(prices: DataFrame, news: DataFrame) -> DataFrame:
+    """Each ticker's prices and news by week, Monday to Sunday.
+
+    Prices come from the daily bars; a ticker and week with news alone has a row too.  The average
+    sentiment weighs every scored headline of the week the same.
+    """
+    week = F.to_date(F.date_trunc("week", "date")).alias("week_start")
+    bars = daily_ohlcv(prices).groupBy("ticker", week).agg(
+        F.count(F.lit(1)).alias("trading_days"),
+        F.min_by("day_open", F.when(F.col("day_open").isNotNull(), F.col("date"))).alias("week_open"),
+        F.max_by("day_close", F.when(F.col("day_close").isNotNull(), F.col("date")))
+        .alias("week_close"),
+        F.max("day_high").alias("week_high"),
+        F.min("day_low").alias("week_low"),
+        F.sum("day_volume").alias("week_volume"),
+    )
+    dated = with_news_time(scan_news(news)).where(F.col("date").isNotNull())
+    scores = dated.groupBy("ticker", week).agg(
+        F.count("sentiment_score").alias("num_articles"), score_sum().cast("double").alias("_sum")
+    )
+    zero = F.lit(0).cast("bigint")
+    return bars.join(scores, ["ticker", "week_start"], "full").select(
+        "ticker", "week_start", F.coalesce("trading_days", zero).alias("trading_days"),
+        "week_open", "week_close", "week_high", "week_low",
+        F.coalesce("week_volume", zero).alias("week_volume"),
+        daily_return(F.col("week_open"), F.col("week_close")).alias("week_return"),
+        F.coalesce("num_articles", zero).alias("num_articles"),
+        F.try_divide("_sum", F.col("num_articles").cast("double")).alias("avg_sentiment"),
+    )

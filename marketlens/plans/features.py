@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import cleanup
 from marketlens.operators import features as feat
+from marketlens.sources.stored import read_stored
 from marketlens.sources.tables import read_table, scan_news, scan_prices
 
 
@@ -18,9 +19,15 @@ def _news(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "news_sentiment")
 
 
-def daily_features(spark: SparkSession, folder: str) -> DataFrame:
-    """For each ticker and trading day: bar, return, averages, volatility, sentiment."""
-    return feat.daily_features(_prices(spark, folder), _news(spark, folder))
+def daily_features(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """For each ticker and trading day: bar, return, averages, volatility, sentiment.
+
+    With ``store``, the rows that ingest jobs have added there count too.
+    """
+    return feat.daily_features(
+        read_stored(spark, folder, "stock_prices", store),
+        read_stored(spark, folder, "news_sentiment", store),
+    )
 
 
 def scan_prices_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,9 @@ indicators AS (
          w14 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
 )"""
 
-NEWS_TIME_PATTERN = r"(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|([+-])(\d{2}):(\d{2}))"
+NEWS_TIME_PATTERN = (
+    r"(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|([+-])([01]\d|2[0-3]):([0-5]\d))"
+)
 
 # Stored headlines with the UTC publish time, zone dropped.
 NEWS_ROWS = rf"""

@@ -1,9 +1,8 @@
 """Ingest jobs: landed price polls and news responses to the stored tables.
 
-Jobs that store rows write into a new store folder below the shared folder
-(``spark.checkpoint.dir``): the store starts as a copy of the folder's stored
-table, the new rows are appended, and the job returns what it wrote, read back.
-Pass ``store`` to append to an existing store instead.
+Jobs that store rows keep them in a store: by default a new folder below the shared folder
+(``spark.checkpoint.dir``), or the ``store`` that is passed, so that several runs extend the same
+tables (see ``marketlens.sources.stored``).
 """
 
 from __future__ import annotations
@@ -14,12 +13,23 @@ from pyspark.sql import functions as F
 from marketlens.operators import bars as bar_ops
 from marketlens.operators import ingest as ing
 from marketlens.operators import news as news_ops
+from marketlens.operators.features import daily_features
 from marketlens.operators.ids import assign_ids, max_stored_id
-from marketlens.operators.sentiment import label_scores, score_sentiment as score
+from marketlens.operators.sentiment import label_scores, score_sentiment as score, score_texts
 from marketlens.operators.watchlist import filter_watchlist as watch_filter
+from marketlens.schemas import NEWS_SENTIMENT, TABLES
 from marketlens.session import run_dir
 from marketlens.sources import store as st
-from marketlens.sources.tables import read_table
+from marketlens.sources.stored import (
+    added_path,
+    late_path,
+    quarantine_path,
+    read_added,
+    read_stored,
+    version_path,
+    without_known_polls,
+)
+from marketlens.sources.tables import read_table, table_path
 
 
 def read_price_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,64 +135,141 @@ def sentiment_label(spark: SparkSession, folder: str) -> DataFrame:
     return label_scores(score_sentiment(spark, folder))
 
 
-def open_store(spark: SparkSession, folder: str, name: str, store: str | None) -> str:
-    """Path of stored table ``name`` in ``store``; a new store is seeded from ``folder``."""
-    if store is None:
-        store = run_dir(spark, "store")
-        st.seed_table(read_table(spark, folder, name), f"{store}/{name}")
-    return store.rstrip("/")
-
-
 def ingest_prices_batch(
     spark: SparkSession, folder: str, store: str | None = None
 ) -> DataFrame:
     """Landed price polls to stored price rows; returns the rows appended."""
-    store = open_store(spark, folder, "stock_prices", store)
-    path = f"{store}/stock_prices"
-    base = max_stored_id(st.read_table_at(spark, path, "stock_prices"))
+    store = store or run_dir(spark, "store")
+    base = max_stored_id(read_stored(spark, folder, "stock_prices", store))
     # The candidates feed the id numbering and both writes; keep them instead of
     # scanning and aggregating the landed bars once per use.
-    latest = ing.newest_poll_bars(
-        read_price_bars(spark, folder), read_table(spark, folder, "watchlist")
+    latest = without_known_polls(
+        spark,
+        ing.newest_poll_bars(
+            read_price_bars(spark, folder), read_table(spark, folder, "watchlist")
+        ),
+        store, "stock_prices",
     ).persist()
     try:
         batch = ing.prices_from_candidates(latest, base)
-        batch.rejected.write.mode("append").parquet(f"{store}/quarantine_price_bars")
-        st.append_rows(batch.accepted, path)
+        st.append_rows(batch.accepted, added_path(store, "stock_prices"))
+        st.append_rows(batch.rejected, quarantine_path(store, "stock_prices"))
     finally:
         latest.unpersist()
-    return st.read_table_at(spark, path, "stock_prices").where(F.col("id") > base)
+    return read_added(spark, store, "stock_prices").where(F.col("id") > base)
 
 
 def append_prices(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The whole stored price table after appending a batch of landed polls."""
-    store = open_store(spark, folder, "stock_prices", store)
-    ingest_prices_batch(spark, folder, store=store)
-    return st.read_table_at(spark, f"{store}/stock_prices", "stock_prices")
+    store = store or run_dir(spark, "store")
+    ingest_prices_batch(spark, folder, store)
+    return read_stored(spark, folder, "stock_prices", store)
 
 
 def ingest_news_batch(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Landed news responses to stored headline rows; returns the rows appended."""
-    store = open_store(spark, folder, "news_sentiment", store)
-    path = f"{store}/news_sentiment"
-    base = max_stored_id(st.read_table_at(spark, path, "news_sentiment"))
-    parsed = ing.parsed_poll_responses(
-        read_table(spark, folder, "news_responses"), read_table(spark, folder, "watchlist")
+    store = store or run_dir(spark, "store")
+    base = max_stored_id(read_stored(spark, folder, "news_sentiment", store))
+    parsed = without_known_polls(
+        spark,
+        ing.parsed_poll_responses(
+            read_table(spark, folder, "news_responses"), read_table(spark, folder, "watchlist")
+        ),
+        store, "news_sentiment",
     ).persist()
     try:
         batch = ing.news_from_parsed(
             parsed, read_table(spark, folder, "lexicon"), read_table(spark, folder, "modifiers"),
             base,
         )
-        batch.rejected.write.mode("append").parquet(f"{store}/quarantine_news_responses")
-        st.append_rows(batch.accepted, path)
+        st.append_rows(batch.accepted, added_path(store, "news_sentiment"))
+        st.append_rows(batch.rejected, quarantine_path(store, "news_sentiment"))
     finally:
         parsed.unpersist()
-    return st.read_table_at(spark, path, "news_sentiment").where(F.col("id") > base)
+    return read_added(spark, store, "news_sentiment").where(F.col("id") > base)
 
 
 def append_news(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The whole stored headline table after appending a batch of landed responses."""
-    store = open_store(spark, folder, "news_sentiment", store)
-    ingest_news_batch(spark, folder, store=store)
-    return st.read_table_at(spark, f"{store}/news_sentiment", "news_sentiment")
+    store = store or run_dir(spark, "store")
+    ingest_news_batch(spark, folder, store)
+    return read_stored(spark, folder, "news_sentiment", store)
+
+
+def scheduled_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """One scheduled run: store what has landed, then refresh the stored feature table.
+
+    Polls that an earlier run with the same ``store`` has dealt with are left out, so a run with
+    nothing newly landed changes nothing.
+    """
+    store = store or run_dir(spark, "store")
+    ingest_prices_batch(spark, folder, store)
+    ingest_news_batch(spark, folder, store)
+    return refresh_features(spark, folder, store)
+
+
+def refresh_features(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Compute the daily features of the stored tables and replace the stored feature table."""
+    features = daily_features(
+        read_stored(spark, folder, "stock_prices", store),
+        read_stored(spark, folder, "news_sentiment", store),
+    )
+    st.replace_table(features, f"{store}/daily_features")
+    return st.read_current(spark, f"{store}/daily_features")
+
+
+def rescore_stored_news(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Score and label every stored headline anew, and replace the stored headline table.
+
+    Each distinct headline is scored once, however often polls stored it.
+    """
+    store = store or run_dir(spark, "store")
+    news = read_stored(spark, folder, "news_sentiment", store)
+    scored = score_texts(
+        news.select("headline").distinct(), "headline", ["headline"],
+        read_table(spark, folder, "lexicon"), read_table(spark, folder, "modifiers"),
+        score="sentiment_score",
+    )
+    rescored = label_scores(
+        news.drop("sentiment_score", "sentiment_label").join(scored, "headline"),
+        "sentiment_score", "sentiment_label",
+    )
+    path = version_path(store, "news_sentiment")
+    st.replace_table(rescored.select(*news.columns), path, ("ticker", "id"))
+    return st.read_current(spark, path, NEWS_SENTIMENT)
+
+
+def _add_late_rows(spark: SparkSession, folder: str, store: str, late: str, name: str) -> DataFrame:
+    """Add table ``late`` to stored table ``name``, once; returns the rows of the load.
+
+    Their ids move above all stored ones and keep their order.
+    """
+    path = late_path(store, name, late)
+    if not st.path_exists(spark, f"{path}/_SUCCESS"):
+        rows = spark.read.schema(TABLES[name]).parquet(table_path(folder, late))
+        base = max_stored_id(read_stored(spark, folder, name, store))
+        first = rows.agg(F.min("id")).first()[0] or 0
+        moved = rows.withColumn("id", F.col("id") - F.lit(first) + F.lit(base + 1))
+        moved.write.mode("overwrite").parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def backfill_daily_features(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Bring the stored feature table up to date after a late bulk load.
+
+    Only tickers with late rows are computed again; the others' rows are carried over as they are.
+    """
+    store = store or run_dir(spark, "store")
+    path = f"{store}/daily_features"
+    if not st.has_version(spark, path):
+        refresh_features(spark, folder, store)
+    late_prices = _add_late_rows(spark, folder, store, "late_prices", "stock_prices")
+    late_news = _add_late_rows(spark, folder, store, "late_news", "news_sentiment")
+    tickers = late_prices.select("ticker").union(late_news.select("ticker")).distinct()
+    fresh = daily_features(*[
+        read_stored(spark, folder, name, store).join(tickers, "ticker", "left_semi")
+        for name in ("stock_prices", "news_sentiment")
+    ])
+    current = st.read_current(spark, path)
+    st.replace_table(current.join(tickers, "ticker", "left_anti").unionByName(fresh), path)
+    return st.read_current(spark, path)

@@ -206,6 +206,16 @@ SELECT article_id, score,
 FROM scores
 """
 
+# Stored headlines take the place of the articles that are scored.
+RESCORE_STORED_NEWS_SQL = with_ctes(
+    "articles AS (SELECT id AS article_id, headline AS title FROM news_sentiment)", SCORES
+) + """
+SELECT n.id, ticker, headline, source, published_at, s.score AS sentiment_score,
+       CASE WHEN s.score >= 0.05 THEN 'positive' WHEN s.score <= -0.05 THEN 'negative'
+            ELSE 'neutral' END AS sentiment_label, fetched_at
+FROM news_sentiment n JOIN scores s ON s.article_id = n.id
+"""
+
 INGEST_SUMMARY_SQL = with_ctes(WATCH, LATEST, RESPONSES) + """
 , accepted_bars AS (
   SELECT * FROM latest

@@ -8,12 +8,13 @@ with a model saved earlier.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import features as feat
 from marketlens.operators import model as mdl
 from marketlens.operators import reports as rep
+from marketlens.plans.ingest import scheduled_refresh
 from marketlens.session import run_dir
 from marketlens.sources import store as st
 from marketlens.sources.tables import read_table
@@ -69,9 +70,10 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.training_set(labelled, feat.daily_sentiment(news))
 
 
-def _train(spark: SparkSession, folder: str) -> tuple[mdl.TrainedModel, str]:
+def _train(spark: SparkSession, folder: str,
+           path: str | None = None) -> tuple[mdl.TrainedModel, str]:
     trained = mdl.train_direction_model(training_set(spark, folder))
-    path = f"{run_dir(spark, 'model')}/direction"
+    path = path or f"{run_dir(spark, 'model')}/direction"
     trained.model.write().save(path)
     return trained, path
 
@@ -118,45 +120,64 @@ def prediction_confidence(spark: SparkSession, folder: str,
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the trained model and of its saved-and-loaded copy, side by side."""
     trained, path = _train(spark, folder)
-    loaded = PipelineModel.load(path)
     rows = _features(spark, folder).where(mdl.complete_inputs())
-    a = mdl.score(trained.model, rows).select(
-        "ticker", "date", F.col("prob_up").alias("prob_up_saved"), F.col("prediction").alias("_p1")
-    )
-    b = mdl.score(loaded, rows).select(
-        "ticker", "date", F.col("prob_up").alias("prob_up_loaded"), F.col("prediction").alias("_p2")
-    )
-    return a.join(b, ["ticker", "date"]).select(
-        "ticker",
-        "date",
-        "prob_up_saved",
-        "prob_up_loaded",
-        ((F.col("prob_up_saved") == F.col("prob_up_loaded")) & (F.col("_p1") == F.col("_p2")))
-        .alias("same"),
-    )
+    saved = mdl.score(trained.model, rows).withColumnsRenamed(
+        {"prediction": "_saved", "prob_up": "prob_up_saved"}
+    ).drop("status")
+    both = mdl.score(PipelineModel.load(path), saved)
+    same = (F.col("prob_up_saved") == F.col("prob_up")) & (F.col("_saved") == F.col("prediction"))
+    return both.select("ticker", "date", "prob_up_saved", F.col("prob_up").alias("prob_up_loaded"),
+                       same.alias("same"))
 
 
-def _latest_predictions(spark: SparkSession, folder: str, model_path: str | None) -> DataFrame:
-    model = _loaded(spark, folder, model_path)
-    latest = rep.latest_per_ticker(_features(spark, folder))
-    return mdl.prediction_confidence(mdl.score(model, latest))
+def _latest_predictions(model: PipelineModel, features: DataFrame) -> DataFrame:
+    return mdl.prediction_confidence(mdl.score(model, rep.latest_per_ticker(features)))
 
 
-def predict_latest_direction(spark: SparkSession, folder: str,
-                             model_path: str | None = None) -> DataFrame:
-    """Tomorrow's direction for every ticker from its newest feature row."""
-    return _latest_predictions(spark, folder, model_path).select(
+def predict_latest_direction(spark: SparkSession, folder: str, model_path: str | None = None,
+                             table: str | None = None) -> DataFrame:
+    """Tomorrow's direction for every ticker from its newest feature row.
+
+    With ``table``, the rows come from the stored feature table at that path.
+    """
+    features = st.read_current(spark, table) if table else _features(spark, folder)
+    return _latest_predictions(_loaded(spark, folder, model_path), features).select(
         "ticker", "date", "direction", "confidence", "status"
     )
 
 
+def stored_feature_forecasts(spark: SparkSession, folder: str,
+                             store: str | None = None) -> DataFrame:
+    """Every ticker's direction after a scheduled run, from what is stored.
+
+    The model is saved before the run and the run writes the feature table; the forecasts load
+    both.  A ``store`` that has them already is served as it is.
+    """
+    fresh = store is None
+    store = store or run_dir(spark, "store")
+    model_path, table = f"{store}/model", f"{store}/daily_features"
+    if fresh or not st.path_exists(spark, model_path):
+        _train(spark, folder, model_path)
+    if fresh or not st.has_version(spark, table):
+        scheduled_refresh(spark, folder, store)
+    return predict_latest_direction(spark, folder, model_path, table)
+
+
+def direction_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward accuracy of the direction model, month by month."""
+    prices, news = _tables(spark, folder)
+    next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date"))
+    labelled = mdl.next_day_label(feat.daily_features(prices, news)).withColumn("next_date", next_date)
+    return mdl.direction_backtest(
+        mdl.training_set(labelled, feat.daily_sentiment(news), "next_date")
+    )
+
+
 def ticker_dashboard(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """For every ticker: KPIs, latest prediction and the ten recent headline texts."""
     prices, news = _tables(spark, folder)
-    tickers = rep.distinct_tickers(feat.daily_ohlcv(prices)).select("ticker")
-    kpis = rep.ticker_kpis(rep.latest_per_ticker(feat.daily_features(prices, news)))
-    predictions = _latest_predictions(spark, folder, model_path).select(
-        "ticker", "direction", "confidence", "status"
+    latest = _latest_predictions(
+        _loaded(spark, folder, model_path), feat.daily_features(prices, news)
     )
     headlines = (
         rep.recent_headlines(news)
@@ -165,8 +186,7 @@ def ticker_dashboard(spark: SparkSession, folder: str, model_path: str | None =
         .select("ticker", F.transform("_h", lambda h: h["headline"]).alias("headlines"))
     )
     return (
-        tickers.join(kpis, "ticker", "left")
-        .join(predictions, "ticker", "left")
+        rep.ticker_kpis(latest, "direction", "confidence", "status")
         .join(headlines, "ticker", "left")
         .select(
             "ticker", "date", "close_text", "return_text", "sentiment_text", "articles_today",
@@ -183,7 +203,6 @@ def materialize_features(spark: SparkSession, folder: str, table: str | None = N
     return st.read_current(spark, path)
 
 
-
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker: how many training rows the model gets and how many are up days."""
     return mdl.label_balance(training_set(spark, folder))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import bars
 from marketlens.operators import features as feat
 from marketlens.operators import reports as rep
+from marketlens.session import run_dir
+from marketlens.sources.store import clustered
 from marketlens.sources.tables import read_table
 
 
@@ -82,8 +85,8 @@ def repolled_bars_report(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker: correlation of a news day's sentiment with the next day's return."""
     news = read_table(spark, folder, "news_sentiment")
-    features = feat.daily_features(read_table(spark, folder, "stock_prices"), news)
-    return rep.sentiment_return_correlation(features, feat.daily_sentiment(news))
+    features = feat.joined_features(read_table(spark, folder, "stock_prices"), news)
+    return rep.sentiment_return_correlation(features)
 
 
 def sentiment_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +100,18 @@ def sentiment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def price_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker: trading days in its span without a daily bar."""
     return rep.price_day_gaps(feat.daily_ohlcv(read_table(spark, folder, "stock_prices")))
+
+
+def full_session_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars from every 5-minute bar the polls returned, last poll first."""
+    return bars.full_session_ohlcv(read_table(spark, folder, "price_bars"))
+
+
+def weekly_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices and news by ticker and week, written as a table for reporting tools."""
+    report = rep.weekly_market_report(
+        read_table(spark, folder, "stock_prices"), read_table(spark, folder, "news_sentiment")
+    )
+    path = f"{run_dir(spark, 'reports')}/weekly_market_report"
+    clustered(report, ("ticker", "week_start")).write.parquet(path)
+    return spark.read.parquet(path)

@@ -10,6 +10,7 @@ from marketlens.plans.features_sql import (
     PRICE_ROWS,
     with_ctes,
 )
+from marketlens.plans.ingest_sql import NORMALIZE_BARS_SQL
 
 DISTINCT_TICKERS_SQL = with_ctes(PRICE_ROWS, DAILY_BARS) + """
 SELECT CAST(row_number() OVER (ORDER BY ticker) AS INTEGER) AS pos, ticker
@@ -65,17 +66,15 @@ GROUP BY ticker
 
 SENTIMENT_RETURN_CORRELATION_SQL = FEATURE_CTES.rstrip() + """
 , paired AS (
-  SELECT f.ticker, f.avg_sentiment,
-         lead(f.daily_return) OVER (PARTITION BY f.ticker ORDER BY f.date) AS next_return,
-         EXISTS (SELECT 1 FROM daily_news n WHERE n.ticker = f.ticker AND n.date = f.date)
-           AS has_news
-  FROM features f
+  SELECT ticker, avg_sentiment,
+         lead(daily_return) OVER (PARTITION BY ticker ORDER BY date) AS next_return
+  FROM joined
 )
 SELECT ticker, count(*) AS pairs,
        CASE WHEN count(*) < 2 OR NOT isfinite(corr(avg_sentiment, next_return)) THEN NULL
             ELSE corr(avg_sentiment, next_return) END AS correlation
 FROM paired
-WHERE has_news AND avg_sentiment IS NOT NULL AND next_return IS NOT NULL
+WHERE avg_sentiment IS NOT NULL AND next_return IS NOT NULL
 GROUP BY ticker
 """
 
@@ -100,3 +99,37 @@ SELECT s.ticker, s.first_date, s.last_date,
          - s.price_days AS missing_days
 FROM spans s
 """
+
+WEEKLY_MARKET_REPORT_SQL = with_ctes(PRICE_ROWS, DAILY_BARS, NEWS_ROWS) + """
+, bars AS (
+  SELECT ticker, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS trading_days,
+         arg_min(day_open, date) FILTER (WHERE day_open IS NOT NULL) AS week_open,
+         arg_max(day_close, date) FILTER (WHERE day_close IS NOT NULL) AS week_close,
+         max(day_high) AS week_high, min(day_low) AS week_low,
+         CAST(sum(day_volume) AS BIGINT) AS week_volume
+  FROM daily_bars GROUP BY ALL
+), scores AS (
+  SELECT ticker, CAST(date_trunc('week', published_utc) AS DATE) AS week_start,
+         count(sentiment_score) AS num_articles, avg(sentiment_score) AS avg_sentiment
+  FROM news_rows WHERE published_utc IS NOT NULL GROUP BY ALL
+)
+SELECT ticker, week_start, coalesce(trading_days, 0) AS trading_days, week_open, week_close,
+       week_high, week_low, coalesce(week_volume, 0) AS week_volume,
+       (week_close - week_open) / nullif(week_open, 0) AS week_return,
+       coalesce(num_articles, 0) AS num_articles, avg_sentiment
+FROM bars FULL JOIN scores USING (ticker, week_start)
+"""
+
+FULL_SESSION_OHLCV_SQL = f"""
+WITH last AS (
+  SELECT DISTINCT ticker, bar_time, Open, High, Low, Close, Volume FROM price_bars
+  QUALIFY rank() OVER (PARTITION BY ticker, bar_time ORDER BY polled_at DESC, poll_id DESC) = 1
+), price_bars AS (SELECT *, 0 AS poll_id FROM last),
+normal AS ({NORMALIZE_BARS_SQL})
+SELECT ticker, CAST(bar_time AS DATE) AS date, count(*) AS bars,
+       arg_min(open, bar_time) FILTER (WHERE open IS NOT NULL) AS day_open,
+       arg_max(close, bar_time) FILTER (WHERE close IS NOT NULL) AS day_close,
+       max(high) AS day_high, min(low) AS day_low,
+       CAST(coalesce(sum(volume), 0) AS BIGINT) AS day_volume
+FROM normal GROUP BY ALL
+"""

@@ -77,7 +77,7 @@ MODIFIERS = T.StructType(
     [T.StructField("token", T.StringType()), T.StructField("kind", T.StringType())]
 )
 
-# The parts of a news provider response body that ingestion reads.
+# The parts of an article that ingestion reads.
 ARTICLE = T.StructType(
     [
         T.StructField("title", T.StringType()),
@@ -86,11 +86,13 @@ ARTICLE = T.StructType(
     ]
 )
 
+# A response body.  Articles stay JSON texts here, since one that is no object would otherwise
+# void the whole array; each is read by itself.
 RESPONSE_BODY = T.StructType(
     [
         T.StructField("status", T.StringType()),
         T.StructField("totalResults", T.IntegerType()),
-        T.StructField("articles", T.ArrayType(ARTICLE)),
+        T.StructField("articles", T.ArrayType(T.StringType())),
     ]
 )
 

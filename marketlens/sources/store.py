@@ -1,10 +1,9 @@
 """Stored tables: create, append, and replace-in-full with atomic visibility.
 
-The stored price and headline tables are append-only Parquet folders: an append
-adds files and never touches earlier ones, so re-polled rows count again.  The
-feature table is replaced in full by writing a new version folder; a version is
-visible once its commit marker is written, so readers see the old or the new
-table, never a mix.
+An append adds files to a Parquet folder and never touches earlier ones.  A table
+that is replaced in full, such as the feature table, gets a new version folder; a
+version is visible once its commit marker is written, so readers see the old or
+the new table, never a mix.
 """
 
 from __future__ import annotations
@@ -47,23 +46,25 @@ def append_rows(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance").write.mode("append").parquet(path)
 
 
-def seed_table(stored: DataFrame, path: str) -> None:
-    """Start a writable table at ``path`` holding the rows of ``stored``."""
-    stored.hint("rebalance").write.mode("errorifexists").parquet(path)
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def has_version(spark: SparkSession, path: str) -> bool:
+    """Whether a replace-in-full table has been written at ``path``."""
+    return bool(_committed_versions(spark, path))
 
 
 def _committed_versions(spark: SparkSession, path: str) -> list[int]:
-    fs, root = _fs(spark, path)
+    fs, root = file_system(spark, path)
     if not fs.exists(root):
         return []
     versions = []
@@ -76,8 +77,10 @@ def _committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(versions)
 
 
-def replace_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the new version of the table at ``path``; return its folder.
+def replace_table(df: DataFrame, path: str, keys: tuple[str, ...] = ("ticker", "date")) -> str:
+    """Write ``df``, clustered by ``keys``, as the new version of the table at ``path``.
+
+    Returns the version's folder.
 
     Each version is its own folder ``v=<n>``; the Hadoop output committer writes
     ``_SUCCESS`` only after all files are in place, and readers take the newest
@@ -85,7 +88,7 @@ def replace_table(df: DataFrame, path: str) -> str:
     """
     spark = df.sparkSession
     versions = _committed_versions(spark, path)
-    fs, root = _fs(spark, path)
+    fs, root = file_system(spark, path)
     existing = []
     if fs.exists(root):
         existing = [
@@ -95,7 +98,7 @@ def replace_table(df: DataFrame, path: str) -> str:
         ]
     version = max(existing + versions + [0]) + 1
     target = f"{path.rstrip('/')}/v={version:08d}"
-    clustered(df).write.mode("errorifexists").parquet(target)
+    clustered(df, keys).write.mode("errorifexists").parquet(target)
     return target
 
 

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
-def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a stored table kept in its own folder (or file) at ``path``."""
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 

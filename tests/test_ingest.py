@@ -101,6 +101,23 @@ def test_news_payloads_flatten_validate_and_quarantine(spark, payloads):
                        "FFF": "bad_body"}
 
 
+def test_every_article_counts_whatever_its_neighbours_are(spark):
+    # Invented provider responses for the test.
+    polled = b.ts("2024-01-02 12:00:00")
+    mixed = '{"articles": [{"title": "good"}, "text", null, 7, {"title": 5}, {"title": "last"}]}'
+    bodies = [mixed, '{"articles": []} <html>', '{"articles": []}]', '{"a": 1}, {"a": 2}', '[1]',
+              '{"articles": "none", "totalResults": 4}', ' {"articles": [{"title": "é"}]} ']
+    rows = b.responses(spark, [("AAA", i, polled, 200, t) for i, t in enumerate(bodies)])
+    flat = news_ops.flatten_articles(news_ops.accepted_responses(rows))
+    got = [(r.poll_id, r.position, r.title) for r in flat.orderBy("poll_id", "position").collect()]
+    assert got == [(0, 0, "good"), (0, 1, None), (0, 2, None), (0, 3, None), (0, 4, "5"),
+                   (0, 5, "last"), (6, 0, "é")]
+    assert {r.poll_id for r in news_ops.quarantine_news_responses(rows).collect()} == {1, 2, 3, 4}
+    read = {r.poll_id: r for r in news_ops.read_news_responses(rows).collect()}
+    assert read[0].has_articles and read[0].n_articles == 6
+    assert read[5].parsed and not read[5].has_articles and read[5].totalResults == 4
+
+
 def test_news_batch_stores_each_poll_again(spark, payloads, small_lexicon):
     lex, mods = small_lexicon
     batch = ing.prepare_news(payloads, b.watchlist(spark, ["aaa ", "BBB", "CCC"]), lex, mods, 500)

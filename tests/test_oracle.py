@@ -47,6 +47,9 @@ CASES = [
     (reports.sentiment_return_correlation, reports_sql.SENTIMENT_RETURN_CORRELATION_SQL),
     (reports.sentiment_coverage, reports_sql.SENTIMENT_COVERAGE_SQL),
     (reports.price_day_gaps, reports_sql.PRICE_DAY_GAPS_SQL),
+    (reports.weekly_market_report, reports_sql.WEEKLY_MARKET_REPORT_SQL),
+    (reports.full_session_ohlcv, reports_sql.FULL_SESSION_OHLCV_SQL),
+    (ingest.rescore_stored_news, ingest_sql.RESCORE_STORED_NEWS_SQL),
     (ingest.read_price_bars, ingest_sql.READ_PRICE_BARS_SQL),
     (ingest.normalize_bars, ingest_sql.NORMALIZE_BARS_SQL),
     (ingest.latest_bar, ingest_sql.LATEST_BAR_SQL),

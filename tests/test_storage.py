@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from marketlens.operators import features as feat
 from marketlens.session import run_dir
 from marketlens.sources import store as st
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_at, read_table
 from tests import builders as b
 
 
 def test_append_keeps_earlier_rows_and_repeats(spark):
     path = f"{run_dir(spark, 'test-append')}/stock_prices"
     first = b.prices(spark, [(1, "AAA", "2024-01-02 10:00:00", 1.0, 1.0, 1.0, 1.0, 1)])
-    st.seed_table(first, path)
+    st.append_rows(first, path)
     again = b.prices(spark, [(2, "AAA", "2024-01-02 10:00:00", 1.0, 1.0, 1.0, 1.0, 1)])
     st.append_rows(again, path)
-    rows = st.read_table_at(spark, path, "stock_prices").orderBy("id").collect()
+    rows = read_at(spark, path, "stock_prices").orderBy("id").collect()
     assert [r.id for r in rows] == [1, 2]
 
 
