@@ -41,6 +41,10 @@ LOOSE = {
 }
 KINDS = [*STRICT, *LOOSE]
 
+# A character that every match of a kind holds (any digit for the others).  Looking for it first
+# spares most texts the pattern.
+_SIGN = {"email": "@", "handle": "@", "phone": "+"}
+
 # An address of four parts of at most 255 each, leading zeros allowed.
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"^{_PART}(?:\.{_PART}){{3}}$"
@@ -55,6 +59,8 @@ MIN_PRECISION = 0.9
 
 def _found(text: Column, kind: str, pattern: str) -> Column:
     """The matches of one pattern in order, each with the length and end of the text before it."""
+    possible = text.contains(_SIGN[kind]) if kind in _SIGN else text.rlike("[0-9]")
+    text = F.when(possible, text).otherwise("")
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     n = F.size(matches)
