@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlens.llm.shared import settled, small_side
+
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
 _LEVEL = 3
@@ -135,7 +137,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         if held:
             yield pd.DataFrame([_segment(part, place, held, block_ids, plane_bits)])
 
-    ordered = docs.select("doc_id", "text").orderBy("doc_id", "text")
+    # Ranges of ids alone: their bounds are sampled through the driver, where texts don't belong.
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions(
+        "doc_id", "text"
+    )
     ordered.mapInPandas(encode, SEGMENT).write.parquet(path)
 
 
@@ -173,7 +178,7 @@ def _read(spark: SparkSession, path: str, use: Callable[[np.ndarray], dict], sch
         .join(parts.withColumn("first", F.coalesce(F.sum("all").over(before), F.lit(0))), "part")
         .select("part", "place", (F.col("first") + F.col("within")).alias("start"))
     )
-    return segments.join(starts, ["part", "place"]).mapInPandas(
+    return segments.join(small_side(settled(starts)), ["part", "place"]).mapInPandas(
         lambda frames: _decoded(frames, use), f"doc_id long, start long, n_tokens long, {schema}"
     )
 
