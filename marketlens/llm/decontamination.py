@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.shared import ascii_lower, settled, small_side
 
-# Words: ASCII letters and digits, and every character beyond ASCII.
-TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words: ASCII letters and digits, and every character beyond ASCII.  The classes list what they
+# match; their negated forms take many times longer.
+TOKEN = r"[0-9a-z\x{80}-\x{10FFFF}]+"
+ANY_CASE_TOKEN = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 WINDOW = 10
 
@@ -98,7 +100,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
               F.expr("d.doc_id <=> h._id AND d._text = h._text"), "left")
         .select(
             *[F.col(f"d.`{c}`") for c in docs.columns],
-            F.size(normalised_words(F.col("d.text"))).cast("long").alias("n_words"),
+            F.coalesce(F.regexp_count("d.text", F.lit(ANY_CASE_TOKEN)), F.lit(0)).cast("long")
+            .alias("n_words"),
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         )
