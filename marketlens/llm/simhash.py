@@ -2,10 +2,11 @@
 
 A fingerprint is embedded as the bit counts of its 32 two-bit segments.  The Manhattan distance of
 two embeddings never exceeds the number of differing bits, so fingerprints within ``d`` bits lie
-within distance ``d`` of each other.  With the segments dealt into ``d + 3`` blocks, at least three
-blocks then have distance zero: the pair shares a cell in the grid that these three blocks span.
-One grid per choice of three blocks therefore finds every pair, and only cell mates are compared,
-exactly, bit by bit.
+within distance ``d`` of each other.  With the segments dealt into ``d + 4`` blocks, at least four
+blocks then have distance zero: the pair shares a cell in the grid that these four blocks span.
+One grid per choice of four blocks therefore finds every pair, and only cell mates are compared,
+exactly, bit by bit.  Four equal blocks rather than fewer mean more grids but far fewer cell mates
+by chance, whose number grows with the square of the corpus.
 
 A cell yields the links of a spanning tree rather than all its pairs, which is enough to connect
 its members.  Very full cells are compared in blocks by several tasks.
@@ -32,7 +33,7 @@ CELL_BLOCK = 50_000  # fingerprints of one cell that a task compares with as man
 
 _EVEN_BITS = 0x5555555555555555
 _SEGMENTS = 32
-_EQUAL_BLOCKS = 3
+_EQUAL_BLOCKS = 4
 _HASHES_AT_ONCE = 1 << 16
 _FEW = 8  # cells up to this size are compared pair by pair
 
@@ -78,7 +79,7 @@ def embedding(bits: Column) -> Column:
 
 
 def _grid_masks(max_distance: int) -> list[int]:
-    """For each choice of three blocks, the bits of the embedding that lie in them (signed)."""
+    """For each choice of four blocks, the bits of the embedding that lie in them (signed)."""
     dealt = np.array_split(np.arange(_SEGMENTS), max_distance + _EQUAL_BLOCKS)
     blocks = [sum(3 << (2 * int(s)) for s in segments) for segments in dealt]
     masks = [sum(chosen) for chosen in combinations(blocks, _EQUAL_BLOCKS)]
