@@ -8,6 +8,8 @@ bars a busy ticker returns.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,11 +106,12 @@ def full_session_ohlcv(bars: DataFrame) -> DataFrame:
     Of the rows with one ticker and bar time the one polled last counts, as it is.  The choice is
     an aggregate, so copies of a busy ticker's bars shrink before the shuffle.
     """
+    # One number that orders polls by time, then id, keeps the aggregate in hash tables.
+    polled = F.unix_micros(F.col("polled_at").cast("timestamp")).cast("decimal(18,0)")
+    order = polled * F.lit(Decimal(10**19)) + F.col("poll_id")
     last = (
-        bars.groupBy("ticker", "bar_time")
-        .agg(F.max_by(F.struct(*BAR_VALUES), F.struct("polled_at", "poll_id")).alias("_v"),
-             F.max("poll_id").alias("poll_id"))
-        .select("ticker", "bar_time", "poll_id", "_v.*")
+        bars.withColumn("_order", order).groupBy("ticker", "bar_time")
+        .agg(F.max("poll_id").alias("poll_id"), *[F.max_by(c, "_order").alias(c) for c in BAR_VALUES])
     )
     return (
         normalize_bars(last).withColumn("date", F.to_date("bar_time"))

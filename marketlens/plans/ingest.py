@@ -17,17 +17,22 @@ from marketlens.operators.features import daily_features
 from marketlens.operators.ids import assign_ids, max_stored_id
 from marketlens.operators.sentiment import label_scores, score_sentiment as score, score_texts
 from marketlens.operators.watchlist import filter_watchlist as watch_filter
-from marketlens.schemas import NEWS_SENTIMENT, TABLES
+from marketlens.plans.storing import store_late_rows, store_news_polls, store_price_polls
+from marketlens.schemas import TABLES
 from marketlens.session import run_dir
-from marketlens.sources import store as st
+from marketlens.sources.batches import current_batches, take_number, write_batch, writing
+from marketlens.sources.store import clustered
 from marketlens.sources.stored import (
-    added_path,
-    late_path,
-    quarantine_path,
-    read_added,
+    ROWS,
+    first_ids_above,
+    has_features,
+    mark_read,
+    newly_landed,
+    read_features,
+    read_one_batch,
     read_stored,
-    version_path,
-    without_known_polls,
+    store_rows,
+    stored_path,
 )
 from marketlens.sources.tables import read_table, table_path
 
@@ -138,25 +143,17 @@ def sentiment_label(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_prices_batch(
     spark: SparkSession, folder: str, store: str | None = None
 ) -> DataFrame:
-    """Landed price polls to stored price rows; returns the rows appended."""
+    """Landed price polls to stored price rows; returns the rows appended.
+
+    Only files that have landed since the last run with ``store`` are read.
+    """
     store = store or run_dir(spark, "store")
-    base = max_stored_id(read_stored(spark, folder, "stock_prices", store))
-    # The candidates feed the id numbering and both writes; keep them instead of
-    # scanning and aggregating the landed bars once per use.
-    latest = without_known_polls(
-        spark,
-        ing.newest_poll_bars(
-            read_price_bars(spark, folder), read_table(spark, folder, "watchlist")
-        ),
-        store, "stock_prices",
-    ).persist()
-    try:
-        batch = ing.prices_from_candidates(latest, base)
-        st.append_rows(batch.accepted, added_path(store, "stock_prices"))
-        st.append_rows(batch.rejected, quarantine_path(store, "stock_prices"))
-    finally:
-        latest.unpersist()
-    return read_added(spark, store, "stock_prices").where(F.col("id") > base)
+    watchlist = read_table(spark, folder, "watchlist")
+    bars, files = newly_landed(spark, folder, "price_bars", store, watchlist)
+    above = first_ids_above(spark, folder, "stock_prices", store)
+    number = store_price_polls(bars, watchlist, store, above)
+    mark_read(files, store, "price_bars")
+    return read_one_batch(spark, store, "stock_prices", number)
 
 
 def append_prices(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -167,26 +164,20 @@ def append_prices(spark: SparkSession, folder: str, store: str | None = None) ->
 
 
 def ingest_news_batch(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Landed news responses to stored headline rows; returns the rows appended."""
+    """Landed news responses to stored headline rows; returns the rows appended.
+
+    Only files that have landed since the last run with ``store`` are read.
+    """
     store = store or run_dir(spark, "store")
-    base = max_stored_id(read_stored(spark, folder, "news_sentiment", store))
-    parsed = without_known_polls(
-        spark,
-        ing.parsed_poll_responses(
-            read_table(spark, folder, "news_responses"), read_table(spark, folder, "watchlist")
-        ),
-        store, "news_sentiment",
-    ).persist()
-    try:
-        batch = ing.news_from_parsed(
-            parsed, read_table(spark, folder, "lexicon"), read_table(spark, folder, "modifiers"),
-            base,
-        )
-        st.append_rows(batch.accepted, added_path(store, "news_sentiment"))
-        st.append_rows(batch.rejected, quarantine_path(store, "news_sentiment"))
-    finally:
-        parsed.unpersist()
-    return read_added(spark, store, "news_sentiment").where(F.col("id") > base)
+    watchlist = read_table(spark, folder, "watchlist")
+    responses, files = newly_landed(spark, folder, "news_responses", store, watchlist)
+    number = store_news_polls(
+        responses, watchlist, read_table(spark, folder, "lexicon"),
+        read_table(spark, folder, "modifiers"), store,
+        first_ids_above(spark, folder, "news_sentiment", store),
+    )
+    mark_read(files, store, "news_responses")
+    return read_one_batch(spark, store, "news_sentiment", number)
 
 
 def append_news(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -210,66 +201,65 @@ def scheduled_refresh(spark: SparkSession, folder: str, store: str | None = None
 
 def refresh_features(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Compute the daily features of the stored tables and replace the stored feature table."""
-    features = daily_features(
-        read_stored(spark, folder, "stock_prices", store),
-        read_stored(spark, folder, "news_sentiment", store),
-    )
-    st.replace_table(features, f"{store}/daily_features")
-    return st.read_current(spark, f"{store}/daily_features")
+    path = stored_path(store, "daily_features")
+    with writing(path):
+        number = take_number(spark, path)
+        features = daily_features(
+            read_stored(spark, folder, "stock_prices", store),
+            read_stored(spark, folder, "news_sentiment", store),
+        )
+        write_batch(clustered(features), path, number, current_batches(spark, path, number))
+    return read_features(spark, store)
 
 
 def rescore_stored_news(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Score and label every stored headline anew, and replace the stored headline table.
 
-    Each distinct headline is scored once, however often polls stored it.
+    Headlines that other jobs store in the meantime stay as they are.
     """
     store = store or run_dir(spark, "store")
-    news = read_stored(spark, folder, "news_sentiment", store)
-    scored = score_texts(
-        news.select("headline").distinct(), "headline", ["headline"],
-        read_table(spark, folder, "lexicon"), read_table(spark, folder, "modifiers"),
-        score="sentiment_score",
-    )
-    rescored = label_scores(
-        news.drop("sentiment_score", "sentiment_label").join(scored, "headline"),
-        "sentiment_score", "sentiment_label",
-    )
-    path = version_path(store, "news_sentiment")
-    st.replace_table(rescored.select(*news.columns), path, ("ticker", "id"))
-    return st.read_current(spark, path, NEWS_SENTIMENT)
-
+    path = stored_path(store, "news_sentiment")
+    with writing(path):
+        number = take_number(spark, path, above=first_ids_above(spark, folder, "news_sentiment", store))
+        kept, replaced = store_rows(spark, store, "news_sentiment", number)
+        news = kept.where("id IS NOT NULL")
+        if 0 in replaced:
+            news = read_table(spark, folder, "news_sentiment").unionByName(news, allowMissingColumns=True)
+        scored = score_texts(
+            news, "headline", [c for c in news.columns if not c.startswith("sentiment_")],
+            read_table(spark, folder, "lexicon"), read_table(spark, folder, "modifiers"),
+            score="sentiment_score",
+        )
+        rescored = label_scores(scored, "sentiment_score", "sentiment_label").unionByName(
+            kept.where("id IS NULL")
+        )
+        write_batch(rescored.select(*ROWS["news_sentiment"].fieldNames()), path, number, replaced)
+    return read_one_batch(spark, store, "news_sentiment", number)
 
-def _add_late_rows(spark: SparkSession, folder: str, store: str, late: str, name: str) -> DataFrame:
-    """Add table ``late`` to stored table ``name``, once; returns the rows of the load.
 
-    Their ids move above all stored ones and keep their order.
-    """
-    path = late_path(store, name, late)
-    if not st.path_exists(spark, f"{path}/_SUCCESS"):
-        rows = spark.read.schema(TABLES[name]).parquet(table_path(folder, late))
-        base = max_stored_id(read_stored(spark, folder, name, store))
-        first = rows.agg(F.min("id")).first()[0] or 0
-        moved = rows.withColumn("id", F.col("id") - F.lit(first) + F.lit(base + 1))
-        moved.write.mode("overwrite").parquet(path)
-    return spark.read.schema(TABLES[name]).parquet(path)
+def add_late_rows(spark: SparkSession, folder: str, store: str, late: str, name: str) -> DataFrame:
+    """Add table ``late`` to stored table ``name``; returns the rows of the load."""
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(folder, late))
+    number = store_late_rows(rows, store, name, first_ids_above(spark, folder, name, store))
+    return read_one_batch(spark, store, name, number)
 
 
 def backfill_daily_features(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Bring the stored feature table up to date after a late bulk load.
 
-    Only tickers with late rows are computed again; the others' rows are carried over as they are.
+    Only tickers with late rows are computed and written again; the files of the others stay.
     """
     store = store or run_dir(spark, "store")
-    path = f"{store}/daily_features"
-    if not st.has_version(spark, path):
+    if not has_features(spark, store):
         refresh_features(spark, folder, store)
-    late_prices = _add_late_rows(spark, folder, store, "late_prices", "stock_prices")
-    late_news = _add_late_rows(spark, folder, store, "late_news", "news_sentiment")
+    late_prices = add_late_rows(spark, folder, store, "late_prices", "stock_prices")
+    late_news = add_late_rows(spark, folder, store, "late_news", "news_sentiment")
     tickers = late_prices.select("ticker").union(late_news.select("ticker")).distinct()
-    fresh = daily_features(*[
-        read_stored(spark, folder, name, store).join(tickers, "ticker", "left_semi")
-        for name in ("stock_prices", "news_sentiment")
-    ])
-    current = st.read_current(spark, path)
-    st.replace_table(current.join(tickers, "ticker", "left_anti").unionByName(fresh), path)
-    return st.read_current(spark, path)
+    path = stored_path(store, "daily_features")
+    with writing(path):
+        fresh = daily_features(*[
+            read_stored(spark, folder, name, store).join(tickers, "ticker", "left_semi")
+            for name in ("stock_prices", "news_sentiment")
+        ])
+        write_batch(clustered(fresh), path, take_number(spark, path))
+    return read_features(spark, store)

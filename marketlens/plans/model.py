@@ -17,11 +17,12 @@ from marketlens.operators import reports as rep
 from marketlens.plans.ingest import scheduled_refresh
 from marketlens.session import run_dir
 from marketlens.sources import store as st
+from marketlens.sources.stored import has_features, read_features, read_stored
 from marketlens.sources.tables import read_table
 
 
-def _tables(spark: SparkSession, folder: str):
-    return read_table(spark, folder, "stock_prices"), read_table(spark, folder, "news_sentiment")
+def _tables(spark: SparkSession, folder: str, store: str | None = None):
+    return tuple(read_stored(spark, folder, t, store) for t in ("stock_prices", "news_sentiment"))
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,16 +64,16 @@ def next_day_label(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.next_day_label(_features(spark, folder)).select("ticker", "date", "label")
 
 
-def training_set(spark: SparkSession, folder: str) -> DataFrame:
+def training_set(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Labelled days with price and news and complete inputs."""
-    prices, news = _tables(spark, folder)
+    prices, news = _tables(spark, folder, store)
     labelled = mdl.next_day_label(feat.daily_features(prices, news))
     return mdl.training_set(labelled, feat.daily_sentiment(news))
 
 
-def _train(spark: SparkSession, folder: str,
-           path: str | None = None) -> tuple[mdl.TrainedModel, str]:
-    trained = mdl.train_direction_model(training_set(spark, folder))
+def _train(spark: SparkSession, folder: str, path: str | None = None,
+           store: str | None = None) -> tuple[mdl.TrainedModel, str]:
+    trained = mdl.train_direction_model(training_set(spark, folder, store))
     path = path or f"{run_dir(spark, 'model')}/direction"
     trained.model.write().save(path)
     return trained, path
@@ -150,17 +151,18 @@ def stored_feature_forecasts(spark: SparkSession, folder: str,
                              store: str | None = None) -> DataFrame:
     """Every ticker's direction after a scheduled run, from what is stored.
 
-    The model is saved before the run and the run writes the feature table; the forecasts load
-    both.  A ``store`` that has them already is served as it is.
+    The model is saved before the run, from the stored tables as they are then, and the run writes
+    the feature table; the forecasts load both.  A ``store`` that has them is served as it is.
     """
-    fresh = store is None
     store = store or run_dir(spark, "store")
-    model_path, table = f"{store}/model", f"{store}/daily_features"
-    if fresh or not st.path_exists(spark, model_path):
-        _train(spark, folder, model_path)
-    if fresh or not st.has_version(spark, table):
+    model_path = f"{store}/model"
+    if not st.path_exists(spark, model_path):
+        _train(spark, folder, model_path, store)
+    if not has_features(spark, store):
         scheduled_refresh(spark, folder, store)
-    return predict_latest_direction(spark, folder, model_path, table)
+    return _latest_predictions(PipelineModel.load(model_path), read_features(spark, store)).select(
+        "ticker", "date", "direction", "confidence", "status"
+    )
 
 
 def direction_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -230,3 +230,13 @@ def test_append_keeps_earlier_rows(spark, data_root):
     added = after.exceptAll(before)
     assert added.count() == after.count() - before.count() > 0
     assert after.select("id").distinct().count() == after.count()
+
+
+@pytest.mark.parametrize("body, parsed", [
+    ('{"a": 1}', True), (' \n{"a": "]"} ', True), ('{"a": 1},5] junk', False), ('{"a": 1} {', False),
+    ('{"a": [1', False), ('{"a": "x', False), ("[1]", False), ('{"a": 1}, {"b": 2}', False), ("", False),
+])
+def test_a_body_is_one_object_and_nothing_else(spark, body, parsed):
+    # Bodies made up for the test.
+    rows = b.responses(spark, [("AAA", 1, b.ts("2024-01-02 12:00:00"), 200, body)])
+    assert news_ops.read_news_responses(rows).first().parsed is parsed

@@ -10,7 +10,9 @@ from marketlens.operators import features as feat
 from marketlens.operators import model as mdl
 from marketlens.plans import features, ingest, model, streaming
 from marketlens.session import run_dir
-from marketlens.sources.stored import read_added, read_stored
+from marketlens.sources.batches import current_batches, read_batches
+from marketlens.sources.store import replace_table
+from marketlens.sources.stored import read_added, read_features, read_stored, stored_path
 from marketlens.sources.tables import read_table
 
 TABLES = ("stock_prices", "news_sentiment")
@@ -24,11 +26,11 @@ def test_features_over_tables_that_batch_and_stream_extended(spark, data_root):
     folder, store = os.path.join(data_root, "sf0.001"), run_dir(spark, "test-store")
     batch = ingest.ingest_prices_batch(spark, folder, store).count()
     assert ingest.ingest_prices_batch(spark, folder, store).count() == 0  # nothing newly landed
-    streamed = streaming.stream_ingest_prices(spark, folder, store).count()
-    assert batch == streamed > 0
+    # The continuous job reads the same landed files and finds every poll stored.
+    assert batch == streaming.stream_ingest_prices(spark, folder, store).count() > 0
     prices = read_stored(spark, folder, "stock_prices", store)
     stored = read_table(spark, folder, "stock_prices")
-    assert prices.count() == stored.count() + batch + streamed
+    assert prices.count() == stored.count() + batch
     assert prices.select("id").distinct().count() == prices.count()
     news = read_table(spark, folder, "news_sentiment")
     assert same(features.daily_features(spark, folder, store), feat.daily_features(prices, news))
@@ -54,6 +56,29 @@ def test_backfill_equals_features_over_all_rows(spark, data_root):
     assert late and sorted(ingest.backfill_daily_features(spark, folder, store).collect()) == sorted(got)
 
 
+def test_backfill_leaves_the_files_of_other_tickers_alone(spark, data_root):
+    folder, store = os.path.join(data_root, "sf0.01"), run_dir(spark, "test-store")
+    before = ingest.refresh_features(spark, folder, store)
+    got = ingest.backfill_daily_features(spark, folder, store)
+    late = {r.ticker for t in ("late_prices", "late_news")
+            for r in spark.read.parquet(f"{folder}/{t}.parquet").select("ticker").distinct().collect()}
+    path, schema = stored_path(store, "daily_features"), before.schema
+    written = read_batches(spark, path, schema, [2])
+    assert 0 < written.count() < before.count() and current_batches(spark, path) == [1, 2]
+    assert {r.ticker for r in written.select("ticker").distinct().collect()} <= late
+    others = ~F.col("ticker").isin(*late)
+    assert before.where(others).count() > 0 and same(got.where(others), before.where(others))
+
+
+def test_stored_forecasts_follow_the_stored_model_and_features(spark, data_root):
+    folder, store = os.path.join(data_root, "sf0.001"), run_dir(spark, "test-store")
+    got = model.stored_feature_forecasts(spark, folder, store)
+    table = f"{run_dir(spark, 'test-table')}/features"
+    replace_table(read_features(spark, store), table)
+    want = model.predict_latest_direction(spark, folder, f"{store}/model", table)
+    assert same(got, want) and got.where("status = 'ok'").count() > 0
+
+
 def test_rescored_headlines_replace_the_stored_ones(spark, data_root):
     folder, store = os.path.join(data_root, "sf0.001"), run_dir(spark, "test-store")
     rescored = ingest.rescore_stored_news(spark, folder, store)
