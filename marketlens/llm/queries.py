@@ -5,12 +5,14 @@ Each function takes ``(spark, folder)`` and returns one narrow row per document,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, mixing, sharding, simhash
+from marketlens.llm.centroids import cluster_vectors
 from marketlens.llm.language import fit_language_model, predict_language
 from marketlens.llm.pii import STRICT, find_personal_data, spans_text
 from marketlens.llm.token_planes import token_checksums, write_token_ids
@@ -116,3 +118,20 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
         os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_TEXT,
     )
     return token_checksums(spark, path)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, with the summed distances and a digest of the cluster's centroid."""
+    found = cluster_vectors(read(spark, folder, "embeddings"))
+    digests = [
+        (i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+        for i, c in enumerate(found.centroids.tolist())
+    ]
+    inertia = found.rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = found.rows.agg(F.sum("distance").alias("inertia"))
+    clusters = inertia.join(
+        spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster"
+    ).join(F.broadcast(total))
+    return found.rows.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
