@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import shared_dir
+from marketlens.session import run_dir, shared_dir
 
 # A side with at most this many narrow rows may be broadcast: some tens of MB.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -21,6 +21,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` written as a Parquet table below the shared folder.
+
+    Takes less room than a checkpoint, and later steps read only the columns they need.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has few rows, else as it is, for a shuffled join.
 
