@@ -13,6 +13,7 @@ a block bounds what a task holds, however common a word or large a source is.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import count
 
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.shared import ascii_lower, small_side, written
+from marketlens.llm.shared import ascii_lower, small_side, text_blocks, written
 from marketlens.operators.ranking import top_n_per_group
 
 # Terms: runs of ASCII letters and of characters beyond ASCII.
@@ -35,19 +36,12 @@ TOP_TERMS = 50
 UNIT = 1_000_000_000  # shares are whole numbers of billionths
 PRIOR = 5  # added to every count
 
-BLOCK_BYTES = 1 << 24
-_BLOCKS_PER_TASK = 1 << 32
-
-_CHUNKS = "block long, chunk string, places binary, counts binary, langs array<string>, sources array<string>"
+# Chunks with a common term, at about 100 bytes each, that may be broadcast.
+MAX_BROADCAST_CHUNKS = 2_000_000
 
+_BLOCKS_PER_TASK = 1 << 32
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in runs of about :data:`BLOCK_BYTES` of text, one row at least."""
-    sizes = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)
-    run = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
-    starts = np.flatnonzero(np.diff(run, prepend=-1))
-    for start, stop in zip(starts, [*starts[1:], len(run)]):
-        yield batch.slice(start, stop - start)
+_CHUNKS = "block long, chunk string, places binary, counts binary, docs string"
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +49,7 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
     numbers = count(first)
     for batch in batches:
-        for docs in _blocks(batch) if batch.num_rows else ():
+        for docs in text_blocks(batch):
             block = next(numbers)
             split = pc.ascii_split_whitespace(docs.column("text"))
             place = pc.list_parent_indices(split).to_numpy(zero_copy_only=False)
@@ -73,25 +67,23 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(values.astype("<u4"))]
                 )
 
-            texts = pa.list_(pa.string())
+            listed = json.dumps([docs.column("lang").to_pylist(), docs.column("source").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, block)), chunks, packed(place), packed(counts),
-                 pa.nulls(n, texts), pa.nulls(n, texts)],
-                ["block", "chunk", "places", "counts", "langs", "sources"],
+                 pa.nulls(n, pa.string())],
+                ["block", "chunk", "places", "counts", "docs"],
             )
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.nulls(1, pa.string()), pa.nulls(1, pa.binary()),
-                 pa.nulls(1, pa.binary()),
-                 pa.array([docs.column("lang").to_pylist()], texts),
-                 pa.array([docs.column("source").to_pylist()], texts)],
-                ["block", "chunk", "places", "counts", "langs", "sources"],
+                 pa.nulls(1, pa.binary()), pa.array([listed])],
+                ["block", "chunk", "places", "counts", "docs"],
             )
 
 
 def _block_counts(rows: pd.DataFrame) -> pd.DataFrame:
     """Documents and occurrences of every term per language and source of one block."""
-    listed = rows[rows["langs"].notna()].iloc[0]
-    group, groups = pd.factorize(pd.MultiIndex.from_arrays([listed["langs"], listed["sources"]]))
+    listed = json.loads(rows["docs"].dropna().iloc[0])
+    group, groups = pd.factorize(pd.MultiIndex.from_arrays(listed))
     found = rows[rows["term"].notna()]
     term, terms = pd.factorize(found["term"])
     lengths = found["places"].map(len).to_numpy(np.int64) // 4
@@ -108,23 +100,31 @@ def _block_counts(rows: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
+def term_counts(docs: DataFrame, min_docs: int = 1) -> DataFrame:
     """``docs`` and ``n``, the documents that hold a ``term`` and its occurrences, per ``lang`` and
-    ``source``."""
+    ``source``.
+
+    Terms that fewer than ``min_docs`` documents hold may be left out: a term's documents are at
+    most those of its chunks together.
+    """
     chunks = written(docs.select("text", "lang", "source").mapInArrow(_chunk_rows, _CHUNKS), "chunks")
-    terms = (
-        chunks.where("chunk IS NOT NULL").select("chunk").distinct()
-        .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-        .select("chunk", ascii_lower(F.col("term")).alias("term"))
-        .groupBy("chunk", "term").agg(F.count("*").alias("times"))
+    terms = written(
+        chunks.where("chunk IS NOT NULL").groupBy("chunk")
+        .agg((F.sum(F.octet_length("places")) / 4).cast("long").alias("docs"))
+        .select("chunk", "docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
+        .select("chunk", "docs", ascii_lower(F.col("term")).alias("term"))
+        .groupBy("chunk", "term").agg(F.max("docs").alias("docs"), F.count("*").alias("times")),
+        "chunk-terms",
     )
-    columns = ["block", "term", "times", "places", "counts", "langs", "sources"]
-    lists = chunks.where("langs IS NOT NULL").withColumns(
+    common = terms.groupBy("term").agg(F.sum("docs").alias("most")).where(F.col("most") >= min_docs)
+    looked_up = written(terms.join(common, "term").select("chunk", "term", "times"), "common-terms")
+    columns = ["block", "term", "times", "places", "counts", "docs"]
+    lists = chunks.where("docs IS NOT NULL").withColumns(
         {"term": F.lit(None).cast("string"), "times": F.lit(None).cast("long")}
     )
     return (
-        chunks.where("chunk IS NOT NULL").join(terms, "chunk").select(*columns)
-        .union(lists.select(*columns))
+        chunks.where("chunk IS NOT NULL").join(small_side(looked_up, MAX_BROADCAST_CHUNKS), "chunk")
+        .select(*columns).union(lists.select(*columns))
         .groupBy("block").applyInPandas(_block_counts, "lang string, source string, term string, docs long, n long")
         .groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
     )
@@ -174,7 +174,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     sources is taken to be short enough for one task.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counts = written(term_counts(docs), "terms")
+    counts = written(term_counts(docs, min_docs), "terms")
     kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all_n")).where(
         F.col("docs") >= min_docs
     ).select("lang", "term", "all_n")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +15,9 @@ from marketlens.session import run_dir, shared_dir
 # A side with at most this many narrow rows may be broadcast: some tens of MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Text that a task handles at once where it works on whole columns.
+BLOCK_BYTES = 1 << 24
+
 # Words: runs of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -27,7 +35,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Takes less room than a checkpoint, and later steps read only the columns they need.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -43,3 +51,12 @@ def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.translate(text, upper, upper.lower())
+
+
+def text_blocks(batch: pa.RecordBatch, most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``most`` bytes of ``text``, at least one row each."""
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(sizes, dtype=np.int64) // (most or BLOCK_BYTES)
+    starts = np.flatnonzero(np.diff(run, prepend=-1))
+    for start, stop in zip(starts, [*starts[1:], len(run)]):
+        yield batch.slice(start, stop - start)

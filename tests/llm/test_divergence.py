@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from marketlens.llm import divergence, queries
+from marketlens.llm import divergence, queries, shared
 
 
 def brute_force(docs, min_docs, top):
@@ -41,7 +41,7 @@ def brute_force(docs, min_docs, top):
 
 
 def test_words_in_several_chunks_and_missing_values(spark, monkeypatch):
-    monkeypatch.setattr(divergence, "BLOCK_BYTES", 400)
+    monkeypatch.setattr(shared, "BLOCK_BYTES", 400)
     rng = random.Random(6)
     words = ["the", "The,", "(the)", "Ärger", "ärger", "a-b", "x1y", "ünder-the", "42", "<p>", "e f"]
     spaces = [" ", "\n", "\t ", "\x0b", " "]
