@@ -39,6 +39,7 @@ PRIOR = 5  # added to every count
 # Chunks with a common term, at about 100 bytes each, that may be broadcast.
 MAX_BROADCAST_CHUNKS = 2_000_000
 
+PLACE, COUNT = "<u2", "<u4"  # how a block's places and counts are packed
 _BLOCKS_PER_TASK = 1 << 32
 
 _CHUNKS = "block long, chunk string, places binary, counts binary, docs string"
@@ -49,27 +50,27 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
     numbers = count(first)
     for batch in batches:
-        for docs in text_blocks(batch):
+        for docs in text_blocks(batch, rows=1 << 16):
             block = next(numbers)
             split = pc.ascii_split_whitespace(docs.column("text"))
             place = pc.list_parent_indices(split).to_numpy(zero_copy_only=False)
             encoded = pc.list_flatten(split).dictionary_encode()
             code = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
             pairs, counts = np.unique(code * docs.num_rows + place, return_counts=True)
-            code, place = pairs // docs.num_rows, (pairs % docs.num_rows).astype("<u4")
+            code, place = pairs // docs.num_rows, pairs % docs.num_rows
             starts = np.flatnonzero(np.diff(code, prepend=-1))
             chunks = encoded.dictionary.take(pa.array(code[starts]))
             n = len(chunks)
 
-            def packed(values: np.ndarray) -> pa.Array:
-                offsets = np.append(starts, len(code)).astype(np.int32) * 4 if n else np.zeros(1, np.int32)
-                return pa.Array.from_buffers(
-                    pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(values.astype("<u4"))]
-                )
+            def packed(values: np.ndarray, kind: str) -> pa.Array:
+                values = values.astype(kind)
+                offsets = np.append(starts, len(code)) * values.itemsize if n else np.zeros(1)
+                offsets = pa.py_buffer(offsets.astype(np.int32))
+                return pa.Array.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(values)])
 
             listed = json.dumps([docs.column("lang").to_pylist(), docs.column("source").to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, block)), chunks, packed(place), packed(counts),
+                [pa.array(np.full(n, block)), chunks, packed(place, PLACE), packed(counts, COUNT),
                  pa.nulls(n, pa.string())],
                 ["block", "chunk", "places", "counts", "docs"],
             )
@@ -86,16 +87,17 @@ def _block_counts(rows: pd.DataFrame) -> pd.DataFrame:
     group, groups = pd.factorize(pd.MultiIndex.from_arrays(listed))
     found = rows[rows["term"].notna()]
     term, terms = pd.factorize(found["term"])
-    lengths = found["places"].map(len).to_numpy(np.int64) // 4
-    place = np.frombuffer(b"".join(found["places"]), "<u4").astype(np.int64)
-    times = np.frombuffer(b"".join(found["counts"]), "<u4") * found["times"].to_numpy(np.int64).repeat(lengths)
+    lengths = found["places"].map(len).to_numpy(np.int64) // np.dtype(PLACE).itemsize
+    place = np.frombuffer(b"".join(found["places"]), PLACE).astype(np.int64)
+    times = np.frombuffer(b"".join(found["counts"]), COUNT) * found["times"].to_numpy(np.int64).repeat(lengths)
     pairs, at = np.unique(term.repeat(lengths) * len(group) + place, return_inverse=True)
     times = np.bincount(at, times, len(pairs)).astype(np.int64)
-    key, at = np.unique(pairs // len(group) * len(groups) + group[pairs % len(group)], return_inverse=True)
-    names = groups[key % len(groups)]
+    # One source after the other, so that equal names lie together and compress well.
+    key, at = np.unique(group[pairs % len(group)] * len(terms) + pairs // len(group), return_inverse=True)
+    names = groups[key // max(len(terms), 1)]
     return pd.DataFrame({
         "lang": names.get_level_values(0), "source": names.get_level_values(1),
-        "term": terms.take(key // len(groups)), "docs": np.bincount(at, minlength=len(key)),
+        "term": terms.take(key % max(len(terms), 1)), "docs": np.bincount(at, minlength=len(key)),
         "n": np.bincount(at, times, len(key)).astype(np.int64),
     })
 
@@ -110,7 +112,7 @@ def term_counts(docs: DataFrame, min_docs: int = 1) -> DataFrame:
     chunks = written(docs.select("text", "lang", "source").mapInArrow(_chunk_rows, _CHUNKS), "chunks")
     terms = written(
         chunks.where("chunk IS NOT NULL").groupBy("chunk")
-        .agg((F.sum(F.octet_length("places")) / 4).cast("long").alias("docs"))
+        .agg((F.sum(F.octet_length("places")) / np.dtype(PLACE).itemsize).cast("long").alias("docs"))
         .select("chunk", "docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
         .select("chunk", "docs", ascii_lower(F.col("term")).alias("term"))
         .groupBy("chunk", "term").agg(F.max("docs").alias("docs"), F.count("*").alias("times")),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import decontamination, mixing, sharding, simhash
 from marketlens.llm.centroids import cluster_vectors
 from marketlens.llm.divergence import source_divergence
+from marketlens.llm.jaccard import similar_documents
 from marketlens.llm.language import fit_language_model, predict_language
 from marketlens.llm.pii import STRICT, find_personal_data, spans_text
 from marketlens.llm.token_planes import token_checksums, write_token_ids
@@ -141,3 +142,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in words, and each source's most typical words."""
     return source_divergence(read(spark, folder, "documents"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document with others of nearly the same word triples."""
+    return similar_documents(read(spark, folder, "documents"))

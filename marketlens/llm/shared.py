@@ -53,10 +53,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, upper, upper.lower())
 
 
-def text_blocks(batch: pa.RecordBatch, most: int | None = None) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in runs of about ``most`` bytes of ``text``, at least one row each."""
-    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
-    run = np.cumsum(sizes, dtype=np.int64) // (most or BLOCK_BYTES)
-    starts = np.flatnonzero(np.diff(run, prepend=-1))
-    for start, stop in zip(starts, [*starts[1:], len(run)]):
-        yield batch.slice(start, stop - start)
+def text_blocks(batch: pa.RecordBatch, rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about :data:`BLOCK_BYTES` of ``text`` and at most ``rows`` rows."""
+    for start in range(0, batch.num_rows, rows):
+        part = batch.slice(start, rows)
+        sizes = pc.binary_length(part.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        run = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        starts = np.flatnonzero(np.diff(run, prepend=-1))
+        for first, end in zip(starts, [*starts[1:], len(run)]):
+            yield part.slice(first, end - first)
