@@ -5,10 +5,12 @@ of the first ``n - ceil(t n) + 1`` of each.  That holds for every order, so a pa
 only if it shares such a prefix under several different orders; the candidates of the orders are
 intersected before anything is verified.
 
-The work is done in two steps.  First the prefixes of one order tell which documents can have a
-partner at all, and deal these into clusters that no candidate pair crosses.  Then the sets of each
-cluster meet in a task, which intersects the orders, verifies the rest exactly and returns links
-that connect what belongs together, not every pair.  Equal sets count as one from the start, and
+The work is done in two steps.  First the documents are dealt into clusters that no similar pair
+crosses.  A prefix that is longer by ``m - 1`` holds at least ``m`` n-grams of any similar set, so a
+document without ``m`` shared ones has no partner.  Of those that have, a second order, rarest
+n-grams first, drops the ``m - 1`` most common, and with them nearly all chance links.  Then the
+sets of each cluster meet in a task, which intersects the orders, verifies the rest exactly and
+returns links that connect what belongs together, not every pair.  Equal sets count as one from the start, and
 very large clusters are compared in blocks by several tasks.
 """
 
@@ -33,11 +35,6 @@ PERCENT = 90
 # The orders: by the n-gram's hash times each of these odd numbers.
 ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
-# N-grams in more than FREQUENT prefixes come last in the order that finds clusters, at most
-# MAX_FREQUENT of them.  Any order gives the same links; this one keeps clusters small.
-FREQUENT = 20
-MAX_FREQUENT = 1_000_000
-
 CLUSTER_BLOCK = 4_000  # sets of one cluster that a task compares with as many others
 _SEED = 42
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -96,22 +93,23 @@ def _set_rows(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator
             )
 
 
-def _prefixes(frames: Iterator[pd.DataFrame], last: np.ndarray, percent: int,
-              times: int) -> Iterator[pd.DataFrame]:
-    """``times`` the prefix of every set, in the order of the hashes with those in ``last`` at the end."""
+def must_share(n: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """How many n-grams of its longer prefix a set shares with every similar set."""
+    return np.maximum(prefix_length(n, percent) // 2, 1)
+
+
+def _prefixes(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """The first hashes of every set, enough to share :func:`must_share` of them."""
     for frame in frames:
-        rows = [np.frombuffer(s, "<u8") for s in frame["shingles"]]
-        found = []
-        for row in rows:
-            length = times * int(prefix_length(len(row), percent))
-            if len(last):
-                late = last[np.minimum(np.searchsorted(last, row), len(last) - 1)] == row
-                row = np.concatenate([row[~late][:length], row[late][:length]])
-            found.append(row[:length])
-        if found:
+        if len(frame):
+            sizes = frame["n_shingles"].to_numpy(np.int64)
+            least = must_share(sizes, percent)
+            lengths = prefix_length(sizes, percent) + least - 1
+            first = [s[:8 * length] for s, length in zip(frame["shingles"], lengths)]
             yield pd.DataFrame({
-                "shingle": np.concatenate(found).view(np.int64),
-                "node": frame["node"].to_numpy(np.int64).repeat([len(f) for f in found]),
+                "shingle": np.frombuffer(b"".join(first), "<i8"),
+                "node": frame["node"].to_numpy(np.int64).repeat(lengths),
+                "least": least.repeat(lengths),
             })
 
 
@@ -179,25 +177,38 @@ def _group_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[:, 0], "b": nodes[:, 1]})
 
 
-def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``cluster`` of every set that shares a prefix with another."""
-    pairs = "shingle long, node long"
-    columns = sets.where("node IS NOT NULL").select("node", "shingles")
-    none = np.empty(0, np.uint64)
-    common = (
-        columns.mapInPandas(lambda frames: _prefixes(frames, none, percent, 2), pairs)
-        .groupBy("shingle").count().where(F.col("count") > FREQUENT)
-        .orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT).select("shingle").toPandas()
+def _in_several(rows: DataFrame) -> DataFrame:
+    """Each ``shingle`` of ``rows`` that several nodes have, with the smallest of them."""
+    return settled(
+        rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        .where("low < high").select("shingle", "low")
     )
-    last = np.sort(common["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``cluster`` of every set that may have a partner."""
     prefixes = written(
-        columns.mapInPandas(lambda frames: _prefixes(frames, last, percent, 1), pairs), "prefixes"
+        sets.where("node IS NOT NULL").select("node", "n_shingles", "shingles").mapInPandas(
+            lambda frames: _prefixes(frames, percent), "shingle long, node long, least long"
+        ),
+        "prefixes",
     )
-    shared = settled(
-        prefixes.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low < high").select("shingle", "low")
+    able = settled(
+        prefixes.join(small_side(_in_several(prefixes)), "shingle")
+        .groupBy("node", "least").agg(F.collect_set("shingle").alias("shared"))
+        .where("size(shared) >= least")
+    )
+    rows = able.select("node", "least", F.explode("shared").alias("shingle"))
+    spread = settled(rows.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1"))
+    rarest = F.array_sort(F.collect_list(F.struct("nodes", "shingle")))
+    kept = settled(
+        rows.join(small_side(spread), "shingle").groupBy("node", "least").agg(rarest.alias("shared"))
+        .where("size(shared) >= least")
+        .select("node", F.explode(F.slice("shared", F.lit(1), F.size("shared") - F.col("least").cast("int") + 1))
+                .alias("s"))
+        .select("node", "s.shingle")
     )
-    links = settled(prefixes.join(small_side(shared), "shingle").select("node", "low").distinct())
+    links = kept.join(small_side(_in_several(kept)), "shingle").select("node", "low").distinct()
     others = connected_components(links)
     return settled(
         others.select("node", F.col("root").alias("cluster"))

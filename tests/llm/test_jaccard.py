@@ -60,7 +60,6 @@ def made_up_documents(rng, groups=12, copies=14):
 @pytest.mark.parametrize("block", [4_000, 9])
 def test_copies_chains_and_shared_passages(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard, "CLUSTER_BLOCK", block)
-    monkeypatch.setattr(jaccard, "FREQUENT", 5)
     rng = random.Random(7)
     texts = made_up_documents(rng) + [None, None, "", "  \n", "one", "One ", "one two", "one two", "two one"]
     ids = rng.sample(range(-500, 5000), len(texts))
