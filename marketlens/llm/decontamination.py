@@ -124,4 +124,5 @@ def covered(spans: Column) -> Column:
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that share no window with a benchmark item, columns as they were."""
-    return benchmark_overlap(docs, items, window).where("n_hit = 0").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    return benchmark_overlap(rows, items, window).where("n_hit = 0").select("_row.*")

@@ -23,7 +23,8 @@ from marketlens.llm.shared import settled
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 MAX_TRAINING_DOCS = 20_000
-MAX_ENTRIES = 200_000  # known words, and known n-grams, that a model keeps
+MIN_COUNT = 5  # words and n-grams that the training texts hold less often are not kept
+SURER = 1.2  # times the score of a mere guess that a kept text reaches
 _CACHED_WORDS = 400_000
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -80,7 +81,7 @@ class LanguageScorer:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language, and the mean over the words of their probability for it (0 to 1)."""
         words = words_of(text)
-        if not words or not self.model.languages or not any(map(str.isalpha, words)):
+        if not words or not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
         if len(self._rows) > _CACHED_WORDS:
             self._forget()
@@ -110,11 +111,11 @@ def _count_entries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_language_model(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS,
-                       max_entries: int = MAX_ENTRIES) -> LanguageModel:
+                       min_count: int = MIN_COUNT) -> LanguageModel:
     """Learn from the rows of ``docs`` with a ``lang`` and a ``text``.
 
-    At most about ``max_docs`` rows are read, picked by a hash of their text; the model keeps the
-    ``max_entries`` most frequent words and as many n-grams.  No labelled row at all gives a model
+    At most about ``max_docs`` rows are read, picked by a hash of their text; the model keeps
+    the words and n-grams that occur at least ``min_count`` times in them.  No labelled row at all gives a model
     that leaves every text undetermined.
     """
     labelled = docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
@@ -135,7 +136,7 @@ def fit_language_model(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS,
     entries: dict[str, int] = {}
     rows = []
     for gram in (False, True):
-        frequent = by_entry.where(is_gram == gram).orderBy(F.desc("total"), "entry").limit(max_entries)
+        frequent = by_entry.where((is_gram == gram) & (F.col("total") >= min_count)).orderBy("entry")
         size = np.array([totals.get((x, gram), (0, 0)) for x in languages], np.float64).reshape(-1, 2)
         base = np.log(size[:, 0] + 0.5 * size[:, 1] + 1)
         for entry, _, by in frequent.toLocalIterator():
@@ -165,3 +166,20 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> Column:
 def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents that have a language, columns as they were."""
     return docs.where(predict_language(docs, model)["lang"] != UNDETERMINED)
+
+
+def keep_languages(docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None,
+                   surer: float = SURER) -> DataFrame:
+    """The documents in one of the ``wanted`` languages (all that the model knows by default), columns
+    as they were.
+
+    A text must score at least ``surer`` times what a guess among the model's languages would, which
+    texts in a language it does not know fail to.
+    """
+    least = surer / max(len(model.languages), 1)
+    rows = docs.select(F.struct("*").alias("_row"), "text").withColumn(
+        "_found", predict_language(docs, model)
+    )
+    return rows.where(
+        F.col("_found.lang").isin(wanted or model.languages or [None]) & (F.col("_found.score") >= least)
+    ).select("_row.*")

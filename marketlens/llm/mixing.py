@@ -151,10 +151,12 @@ def _apply_cuts(docs: DataFrame, plan: DataFrame, reached: DataFrame, key: Colum
     )
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each document as many times as :func:`mix_sources` takes it."""
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The mix itself: each document as many times as :func:`mix_sources` takes it, columns as they
+    were."""
+    rows = docs.select(id_col, "text", "source", F.struct("*").alias("_row"))
     return (
-        mix_sources(docs, **options)
+        mix_sources(rows, id_col=id_col, **options)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-        .select(*docs.columns)
+        .select("_row.*")
     )

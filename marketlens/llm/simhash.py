@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.shared import settled, small_side
+from marketlens.llm.shared import settled, small_side, written
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -219,21 +219,19 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                            max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` without near-duplicates: the document with the smallest id of each group stays.
 
-    Fingerprints are computed once to find the groups and once more to pick the rows, which costs
-    less than shuffling all texts to join them by id.  Where several rows share the kept id, one
-    of them stays.
+    Where several rows share the kept id, one of them stays.  The rows are written with their
+    fingerprints, so each text is read once and rows are picked by a narrow key.
     """
-    bits = fingerprints(F.col("text"), shingle_words)
-    marked = settled(docs.select("doc_id", bits.alias("bits")))
-    groups = fingerprint_groups(marked, max_distance)
+    marked = written(docs.withColumn("_bits", fingerprints(F.col("text"), shingle_words)), "fingerprinted")
+    ids = marked.select("doc_id", F.col("_bits").alias("bits"))
+    groups = fingerprint_groups(ids, max_distance)
     repeated = settled(
-        marked.join(small_side(groups), "bits").where("doc_id <=> component_id")
+        ids.join(small_side(groups), "bits").where("doc_id <=> component_id")
         .groupBy("root").agg(F.count("*").alias("n")).where("n > 1")
         .select(F.col("root").alias("_root"))
     )
     kept = (
-        docs.withColumn("_bits", bits)
-        .join(small_side(groups.toDF("_bits", "_root", "_first")), "_bits")
+        marked.join(small_side(groups.toDF("_bits", "_root", "_first")), "_bits")
         .where("doc_id <=> _first")
     )
     once = kept.join(small_side(repeated), "_root", "left_anti")

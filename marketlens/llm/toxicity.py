@@ -28,13 +28,10 @@ from marketlens.llm.shared import settled
 
 MAX_TRAINING_DOCS = 20_000  # half of them toxic, if there are as many
 MAX_TRAINING_SENTENCES = 10_000
-MAX_ENTRIES = 200_000  # words, and word starts, with known evidence
 PREFIXES = range(3, 8)
 _FEW_PLACES = 3  # evidence from fewer surroundings is not kept
 _DOUBT = 5  # surroundings that every word is credited with in both kinds of documents
 _STRONG = 2.5  # log odds from which a token of a toxic document counts as toxic
-_LONGEST_CHAIN = 64  # tokens; longer sentences are cut
-_LONGEST_TRAINING_CHAIN = 24
 _TOKENS_AT_ONCE = 1_000_000
 _CACHED_WORDS = 400_000
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?\n]")
@@ -48,33 +45,54 @@ def _lowered(text: str | None) -> str:
     return lowered if len(lowered) == len(text) else "".join(c.lower()[0] for c in text)
 
 
-def _steps(odds: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Forward messages of chains of one length, normalised at each token: (chain, token, state)."""
+def _steps(odds: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Forward messages of chains, longest first, normalised at each token: (chain, token, state)."""
     toxic = np.exp(np.clip(odds, -30, 30))
-    out = np.empty((*odds.shape, 2))
+    out = np.ones((*odds.shape, 2))
     state = np.full((len(odds), 2), 0.5)
     for t in range(odds.shape[1]):
-        state = state @ moves if t else state
-        state = state * np.stack([np.ones(len(odds)), toxic[:, t]], axis=1)
+        going = np.searchsorted(-lengths, -t)  # chains with more than t tokens
+        state = state[:going] @ moves if t else state
+        state = state * np.stack([np.ones(going), toxic[:going, t]], axis=1)
         state /= state.sum(axis=1, keepdims=True)
-        out[:, t] = state
+        out[:going, t] = state
     return out
 
 
-def chain_marginals(odds: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Each token's probability of being toxic, for chains of one length.
+def _turned(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every chain back to front, its padding still behind it."""
+    place = np.arange(values.shape[1])
+    place = np.where(place < lengths[:, None], lengths[:, None] - 1 - place, place)
+    return np.take_along_axis(values, place if values.ndim == 2 else place[..., None], axis=1)
+
+
+def _messages(odds: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    backward = _turned(_steps(_turned(odds, lengths), moves.T, lengths), lengths)
+    return _steps(odds, moves, lengths), backward
+
+
+def chain_marginals(odds: np.ndarray, moves: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+    """Each token's probability of being toxic, for chains in one array.
 
     ``odds`` holds the evidence as log odds, one row per chain; ``moves`` the non-negative factors
-    for going from one state (clean, toxic) to another.
+    for going from one state (clean, toxic) to another.  Chains of different ``lengths`` come
+    longest first, and what lies behind their ends means nothing.
     """
-    forward = _steps(odds, moves)
-    backward = _steps(odds[:, ::-1], moves.T)[:, ::-1]
+    lengths = np.full(len(odds), odds.shape[1]) if lengths is None else lengths
+    forward, backward = _messages(odds, moves, lengths)
     # Both messages hold the token's own evidence, which must count once.
     both = forward * backward
     both[..., 1] /= np.exp(np.clip(odds, -30, 30))
     return both[..., 1] / both.sum(axis=2)
 
 
+def _alike(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of chains whose lengths differ by a factor of two at most, longest first."""
+    order = np.argsort(-lengths, kind="stable")
+    size = np.frexp(lengths[order])[1]
+    yield from np.split(order, np.flatnonzero(np.diff(size)) + 1)
+
+
 def document_signs(marginals: np.ndarray) -> list[float]:
     """A constant, and how many tokens are toxic, how dense they are and how sure the surest is."""
     toxic = marginals.sum()
@@ -130,12 +148,13 @@ class ToxicityScorer:
             return out
         new = np.append(True, np.diff(words) > 1)
         starts = np.flatnonzero(new)
-        place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
-        starts = np.flatnonzero(place % _LONGEST_CHAIN == 0)
         lengths = np.diff(np.append(starts, len(words)))
-        for length in np.unique(lengths):
-            chains = words[starts[lengths == length][:, None] + np.arange(length)]
-            out[chains] = chain_marginals(odds[chains], self.model.moves)
+        for chains in _alike(lengths):
+            place, ends = np.arange(lengths[chains[0]]), lengths[chains]
+            inside = place < ends[:, None]
+            at = words[np.where(inside, starts[chains][:, None] + place, 0)]
+            found = chain_marginals(np.where(inside, odds[at], 0.0), self.model.moves, ends)
+            out[at[inside]] = found[inside]
         return out
 
     def scores(self, texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -165,7 +184,7 @@ def toxic_places(text: str, marginals: np.ndarray, threshold: float) -> list[tup
     return [m.span() for i, m in enumerate(_TOKENS.finditer(_lowered(text))) if i in hits]
 
 
-def _evidence(sample: DataFrame, max_entries: int) -> dict[str, float]:
+def _evidence(sample: DataFrame) -> dict[str, float]:
     """Log odds of words, by the number of different words they follow, and of word starts, by the
     number of different words that have them."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
@@ -188,9 +207,7 @@ def _evidence(sample: DataFrame, max_entries: int) -> dict[str, float]:
     )
     ratio, found = total[0] / total[1], {}
     for table in (by_word.select("word", "toxic", "clean"), starts):
-        frequent = table.where(f"toxic + clean >= {_FEW_PLACES}").orderBy(
-            F.desc(F.col("toxic") + F.col("clean")), "word"
-        ).limit(max_entries)
+        frequent = table.where(f"toxic + clean >= {_FEW_PLACES}").orderBy("word")
         for word, toxic, clean in frequent.toLocalIterator():
             found[word] = float(
                 np.log((toxic + _DOUBT * ratio) / (clean + _DOUBT) / ratio)
@@ -200,28 +217,32 @@ def _evidence(sample: DataFrame, max_entries: int) -> dict[str, float]:
 
 def _fit_field(model: ToxicityModel, sentences: list[tuple[int, str]], steps: int = 60) -> None:
     """Maximise the likelihood of the token labels of ``sentences`` (document label, text)."""
-    by_length: dict[int, list] = {}
+    rows = []
     for toxic, sentence in sentences:
-        looks = np.array([model.looks(w) for w in _TOKENS.findall(sentence)[:_LONGEST_TRAINING_CHAIN]])
+        looks = np.array([model.looks(w) for w in _TOKENS.findall(sentence)])
         if len(looks):
-            labels = (looks[:, :2].max(axis=1) >= _STRONG) & bool(toxic)
-            by_length.setdefault(len(looks), []).append((looks, labels.astype(int)))
-    batches = [tuple(np.stack(part) for part in zip(*rows)) for rows in by_length.values()]
-    tokens = sum(labels.size for _, labels in batches)
+            rows.append((looks, (looks[:, :2].max(axis=1) >= _STRONG) & bool(toxic)))
+    sizes = np.array([len(looks) for looks, _ in rows])
+    tokens, batches = sizes.sum(), []
+    for chains in _alike(sizes) if len(rows) else ():
+        lengths = sizes[chains]
+        looks, labels = np.zeros((len(chains), lengths[0], 3)), np.zeros((len(chains), lengths[0]), int)
+        for i, chain in enumerate(chains):
+            looks[i, :lengths[i]], labels[i, :lengths[i]] = rows[chain]
+        batches.append((looks, labels, lengths, np.arange(lengths[0]) < lengths[:, None]))
     weights, moves = np.array([1.0, 1.0, -3.0]), np.zeros((2, 2))
     speed = [np.zeros(3), np.zeros((2, 2))]
     for _ in range(steps):
         slope, turn = -1e-4 * weights, -1e-3 * moves
-        for looks, labels in batches:
+        for looks, labels, lengths, inside in batches:
             odds, factors = looks @ weights, np.exp(moves)
-            slope = slope + np.einsum("st,stf->f", labels - chain_marginals(odds, factors), looks) / tokens
-            if labels.shape[1] > 1:
-                forward = _steps(odds, factors)[:, :-1]
-                backward = _steps(odds[:, ::-1], factors.T)[:, ::-1][:, 1:]
-                pairs = forward[..., :, None] * factors * backward[..., None, :]
-                pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-                seen = np.bincount((labels[:, :-1] * 2 + labels[:, 1:]).ravel(), minlength=4)
-                turn = turn + (seen.reshape(2, 2) - pairs.sum(axis=(0, 1))) / tokens
+            wrong = (labels - chain_marginals(odds, factors, lengths)) * inside
+            slope = slope + np.einsum("st,stf->f", wrong, looks) / tokens
+            forward, backward = _messages(odds, factors, lengths)
+            pairs = forward[:, :-1, :, None] * factors * backward[:, 1:, None, :]
+            pairs = (pairs / pairs.sum(axis=(2, 3), keepdims=True))[inside[:, 1:]]
+            seen = np.bincount((labels[:, :-1] * 2 + labels[:, 1:])[inside[:, 1:]], minlength=4)
+            turn = turn + (seen.reshape(2, 2) - pairs.sum(axis=0)) / tokens
         for value, change, past in ((weights, slope, speed[0]), (moves, turn, speed[1])):
             past += change**2
             value += 0.3 * change / np.sqrt(past + 1e-12)
@@ -252,8 +273,7 @@ def _fit_documents(model: ToxicityModel, sample: DataFrame, shares: dict[int, fl
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS,
-                       max_sentences: int = MAX_TRAINING_SENTENCES,
-                       max_entries: int = MAX_ENTRIES) -> ToxicityModel:
+                       max_sentences: int = MAX_TRAINING_SENTENCES) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     About ``max_docs`` labelled documents are read, chosen by a hash of their id, and at most
@@ -273,7 +293,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_T
     sample = settled(
         docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
     )
-    model = ToxicityModel(evidence=_evidence(sample, max_entries))
+    model = ToxicityModel(evidence=_evidence(sample))
     if model.evidence:
         split = sample.select("toxic", F.explode(F.split(F.lower("text"), r"[.!?\n]")).alias("s"))
         mixed = Window.partitionBy("toxic").orderBy(F.xxhash64("s"), "s")

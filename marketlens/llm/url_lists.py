@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.shared import settled, small_side
 
-# Scheme, optional user, then the host up to its port, path, query or fragment.
-_HOST = r"(?i)^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@\s]*@)?([^/:?#\s]+)"
+# Scheme, optional user, then an IPv6 address in brackets, or the host up to its port, path, query or
+# fragment.
+_HOST = r"(?i)^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@\s]*@)?(\[[0-9a-f:.]+\]|[^/:?#\s]+)"
 
 
 def host_of(url: Column) -> Column:
@@ -84,4 +85,5 @@ def match_lists(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def drop_listed(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The captures that no list named when they were fetched, columns as they were."""
-    return match_lists(captures, entries).where(F.size("lists") == 0).select(*captures.columns)
+    rows = captures.select("url", "fetched_on", F.struct("*").alias("_row"))
+    return match_lists(rows, entries).where(F.size("lists") == 0).select("_row.*")
