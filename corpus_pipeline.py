@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm.decontamination import remove_contaminated
-from marketlens.llm.language import drop_undetermined, fit_language_model
+from marketlens.llm.language import fit_language_model, keep_languages
 from marketlens.llm.mixing import mixed_documents
 from marketlens.llm.queries import SHARDS, read
 from marketlens.llm.sharding import place_on_shards
@@ -19,8 +19,8 @@ from marketlens.session import run_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told."""
-    return drop_undetermined(docs, fit_language_model(docs))
+    """Documents in a language that the labelled ones teach."""
+    return keep_languages(docs, fit_language_model(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
