@@ -100,21 +100,23 @@ def tickers_without_data(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
     return watchlist_tickers(watchlist).join(seen, "ticker", "left_anti")
 
 
-def full_session_ohlcv(bars: DataFrame) -> DataFrame:
-    """One bar per ticker and day from every 5-minute bar that polls returned.
+def last_polled_bars(bars: DataFrame) -> DataFrame:
+    """Of the rows with one ticker and bar time the one polled last, as it is.
 
-    Of the rows with one ticker and bar time the one polled last counts, as it is.  The choice is
-    an aggregate, so copies of a busy ticker's bars shrink before the shuffle.
+    The choice is an aggregate, so copies of a busy ticker's bars shrink before the shuffle.
     """
     # One number that orders polls by time, then id, keeps the aggregate in hash tables.
     polled = F.unix_micros(F.col("polled_at").cast("timestamp")).cast("decimal(18,0)")
     order = polled * F.lit(Decimal(10**19)) + F.col("poll_id")
-    last = (
-        bars.withColumn("_order", order).groupBy("ticker", "bar_time")
-        .agg(F.max("poll_id").alias("poll_id"), *[F.max_by(c, "_order").alias(c) for c in BAR_VALUES])
+    return bars.withColumn("_order", order).groupBy("ticker", "bar_time").agg(
+        F.max("poll_id").alias("poll_id"), *[F.max_by(c, "_order").alias(c) for c in BAR_VALUES]
     )
+
+
+def full_session_ohlcv(bars: DataFrame) -> DataFrame:
+    """One bar per ticker and day from every 5-minute bar that polls returned."""
     return (
-        normalize_bars(last).withColumn("date", F.to_date("bar_time"))
+        normalize_bars(last_polled_bars(bars)).withColumn("date", F.to_date("bar_time"))
         .groupBy("ticker", "date")
         .agg(F.count(F.lit(1)).alias("bars"), *bar_aggregates(F.col("bar_time")))
     )

@@ -183,3 +183,33 @@ def moving_average(prices: DataFrame, n: int = 7) -> DataFrame:
     """Mean daily close over ``n`` day-rows per ticker (``ma``)."""
     daily = daily_ohlcv(prices)
     return daily.select(*KEY, rolling_mean("day_close", n).alias("ma"))
+
+
+def next_session_sentiment(prices: DataFrame, news: DataFrame) -> DataFrame:
+    """Daily sentiment in which news of a day without trading counts for the ticker's next trading day.
+
+    Headlines are summed up per day first; the trading day is then looked up among the ticker's days
+    alone.  News after a ticker's last trading day counts nowhere yet.  ``carried_rows`` tells how
+    many headlines come from earlier days.
+    """
+    positive = F.when(F.col("sentiment_label").eqNullSafe("positive"), 1).otherwise(0)
+    daily = with_news_time(scan_news(news)).where(F.col("date").isNotNull()).groupBy(*KEY).agg(
+        score_sum().alias("scores"), F.count("sentiment_score").alias("scored"),
+        F.sum(positive).alias("positive"), F.count(F.lit(1)).alias("rows"),
+    )
+    sessions = daily_ohlcv(prices).select(*KEY, F.col("date").alias("session"))
+    onwards = Window.partitionBy("ticker").orderBy("date").rowsBetween(0, Window.unboundedFollowing)
+    placed = sessions.join(daily, KEY, "full").withColumn("session", F.min("session").over(onwards))
+    summed = placed.where(F.col("session").isNotNull()).groupBy("ticker", "session").agg(
+        F.sum("scores").alias("scores"), F.sum("scored").alias("scored"),
+        F.sum("positive").alias("positive"), F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col("date") < F.col("session"), F.col("rows"))).alias("carried"),
+    )
+    mean = F.try_divide(F.col("scores").cast("double"), F.col("scored").cast("double"))
+    return summed.select(
+        "ticker", F.col("session").alias("date"),
+        F.coalesce(mean, F.lit(0.0)).alias("avg_sentiment"),
+        F.coalesce("scored", F.lit(0)).cast("long").alias("num_articles"),
+        F.coalesce(F.try_divide("positive", "rows"), F.lit(0.0)).alias("positive_ratio"),
+        F.coalesce("carried", F.lit(0)).cast("long").alias("carried_rows"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import bars
 from marketlens.operators import features as feat
+from marketlens.operators import quality
 from marketlens.operators import reports as rep
 from marketlens.session import run_dir
 from marketlens.sources.store import clustered
@@ -115,3 +116,22 @@ def weekly_market_report(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_dir(spark, 'reports')}/weekly_market_report"
     clustered(report, ("ticker", "week_start")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def next_session_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment per trading day, with the news of the days before it that had no trading."""
+    return feat.next_session_sentiment(
+        read_table(spark, folder, "stock_prices"), read_table(spark, folder, "news_sentiment")
+    )
+
+
+def bad_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars with a price far off its neighbours, written to a quarantine table."""
+    path = f"{run_dir(spark, 'quarantine')}/bad_ticks"
+    quality.bad_ticks(read_table(spark, folder, "price_bars")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def poll_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which news collection stood still for a ticker."""
+    return quality.poll_outages(read_table(spark, folder, "news_responses"))

@@ -10,7 +10,7 @@ from marketlens.plans.features_sql import (
     PRICE_ROWS,
     with_ctes,
 )
-from marketlens.plans.ingest_sql import NORMALIZE_BARS_SQL
+from marketlens.plans.ingest_sql import NORMALIZE_BARS_SQL, RESPONSES
 
 DISTINCT_TICKERS_SQL = with_ctes(PRICE_ROWS, DAILY_BARS) + """
 SELECT CAST(row_number() OVER (ORDER BY ticker) AS INTEGER) AS pos, ticker
@@ -120,12 +120,15 @@ SELECT ticker, week_start, coalesce(trading_days, 0) AS trading_days, week_open,
 FROM bars FULL JOIN scores USING (ticker, week_start)
 """
 
-FULL_SESSION_OHLCV_SQL = f"""
+_SESSION_BARS = f"""
 WITH last AS (
   SELECT DISTINCT ticker, bar_time, Open, High, Low, Close, Volume FROM price_bars
   QUALIFY rank() OVER (PARTITION BY ticker, bar_time ORDER BY polled_at DESC, poll_id DESC) = 1
 ), price_bars AS (SELECT *, 0 AS poll_id FROM last),
 normal AS ({NORMALIZE_BARS_SQL})
+"""
+
+FULL_SESSION_OHLCV_SQL = _SESSION_BARS + """
 SELECT ticker, CAST(bar_time AS DATE) AS date, count(*) AS bars,
        arg_min(open, bar_time) FILTER (WHERE open IS NOT NULL) AS day_open,
        arg_max(close, bar_time) FILTER (WHERE close IS NOT NULL) AS day_close,
@@ -133,3 +136,67 @@ SELECT ticker, CAST(bar_time AS DATE) AS date, count(*) AS bars,
        CAST(coalesce(sum(volume), 0) AS BIGINT) AS day_volume
 FROM normal GROUP BY ALL
 """
+
+NEXT_SESSION_SENTIMENT_SQL = with_ctes(PRICE_ROWS, DAILY_BARS, NEWS_ROWS) + """
+, placed AS (
+  SELECT n.ticker, b.date, n.sentiment_score, n.sentiment_label,
+         CAST(n.published_utc AS DATE) < b.date AS carried
+  FROM news_rows n ASOF JOIN daily_bars b
+    ON n.ticker = b.ticker AND CAST(n.published_utc AS DATE) <= b.date
+)
+SELECT b.ticker, b.date, coalesce(avg(p.sentiment_score), 0) AS avg_sentiment,
+       count(p.sentiment_score) AS num_articles,
+       coalesce(avg(CASE WHEN p.ticker IS NULL THEN NULL
+                         WHEN p.sentiment_label = 'positive' THEN 1.0 ELSE 0.0 END), 0) AS positive_ratio,
+       count(*) FILTER (WHERE p.carried) AS carried_rows
+FROM daily_bars b LEFT JOIN placed p USING (ticker, date) GROUP BY ALL
+"""
+
+BAD_TICKS_SQL = _SESSION_BARS + """
+, medians AS (
+  SELECT ticker, bar_time, open, high, low, close,
+         list(close) FILTER (WHERE close IS NOT NULL) OVER before AS closes_before,
+         list(close) FILTER (WHERE close IS NOT NULL) OVER after AS closes_after
+  FROM normal
+  WINDOW before AS (PARTITION BY ticker ORDER BY bar_time ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+         after AS (PARTITION BY ticker ORDER BY bar_time ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)
+), spreads AS (
+  SELECT *, list_aggregate(closes_before, 'median') AS median_before,
+         list_aggregate(closes_after, 'median') AS median_after,
+         list_aggregate([abs(x - list_aggregate(closes_before, 'median')) FOR x IN closes_before], 'median') AS off_before,
+         list_aggregate([abs(x - list_aggregate(closes_after, 'median')) FOR x IN closes_after], 'median') AS off_after
+  FROM medians
+), prices AS (
+  UNPIVOT spreads ON open, high, low, close INTO NAME price VALUE value
+)
+SELECT ticker, bar_time, any_value(median_before) AS median_before, any_value(median_after) AS median_after,
+       list(price ORDER BY list_position(['open', 'high', 'low', 'close'], price)) AS bad_columns
+FROM prices
+WHERE coalesce(median_before, median_after) IS NOT NULL
+  AND (median_before IS NULL OR (abs(value - median_before) > 10 * off_before
+                                 AND abs(value - median_before) > 0.02 * median_before))
+  AND (median_after IS NULL OR (abs(value - median_after) > 10 * off_after
+                                AND abs(value - median_after) > 0.02 * median_after))
+GROUP BY ticker, bar_time
+"""
+
+POLL_OUTAGES_SQL = with_ctes(RESPONSES) + """
+, usable AS (
+  SELECT DISTINCT ticker, polled_at FROM responses WHERE http_status = 200 AND parsed
+), times AS (
+  SELECT ticker, polled_at FROM usable
+  UNION SELECT t.ticker, unnest([b.first, b.last])
+  FROM (SELECT DISTINCT ticker FROM news_responses) t,
+       (SELECT min(polled_at) AS first, max(polled_at) AS last FROM news_responses) b
+), gaps AS (
+  SELECT ticker, polled_at AS from_time,
+         lead(polled_at) OVER (PARTITION BY ticker ORDER BY polled_at) AS until_time
+  FROM times
+)
+SELECT g.ticker, g.from_time, g.until_time,
+       (SELECT count(DISTINCT r.poll_id) FROM responses r
+        WHERE r.ticker = g.ticker AND r.polled_at BETWEEN g.from_time AND g.until_time
+          AND NOT coalesce(r.http_status = 200 AND r.parsed, FALSE)) AS failed_requests,
+       (g.ticker, g.until_time) NOT IN (SELECT (ticker, polled_at) FROM usable) AS ongoing
+FROM gaps g WHERE g.until_time - g.from_time > INTERVAL 90 MINUTE
+"""

@@ -49,6 +49,9 @@ CASES = [
     (reports.price_day_gaps, reports_sql.PRICE_DAY_GAPS_SQL),
     (reports.weekly_market_report, reports_sql.WEEKLY_MARKET_REPORT_SQL),
     (reports.full_session_ohlcv, reports_sql.FULL_SESSION_OHLCV_SQL),
+    (reports.next_session_sentiment, reports_sql.NEXT_SESSION_SENTIMENT_SQL),
+    (reports.bad_ticks, reports_sql.BAD_TICKS_SQL),
+    (reports.poll_outages, reports_sql.POLL_OUTAGES_SQL),
     (ingest.rescore_stored_news, ingest_sql.RESCORE_STORED_NEWS_SQL),
     (ingest.read_price_bars, ingest_sql.READ_PRICE_BARS_SQL),
     (ingest.normalize_bars, ingest_sql.NORMALIZE_BARS_SQL),
