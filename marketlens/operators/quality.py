@@ -35,15 +35,20 @@ def bad_ticks(bars: DataFrame, neighbours: int = 5, deviations: float = 10.0,
     }
     rows = normalize_bars(last_polled_bars(bars)).select(
         "ticker", "bar_time", *PRICES,
-        *[F.array_sort(F.collect_list("close").over(w)).alias(f"_{side}") for side, w in groups.items()],
+        *[F.sort_array(F.collect_list("close").over(w)).alias(f"_{side}") for side, w in groups.items()],
     )
     rows = rows.select("*", *[_median(F.col(f"_{side}")).alias(f"median_{side}") for side in groups])
 
-    def far(price: str, side: str) -> Column:
+    def differences(side: str) -> Column:
         median = F.col(f"median_{side}")
-        spread = _median(F.array_sort(F.transform(f"_{side}", lambda x: F.abs(x - median))))
-        off = F.abs(F.col(price) - median)
-        return (off > deviations * spread) & (off > share * median)
+        return F.sort_array(F.transform(f"_{side}", lambda x: F.abs(x - median)))
+
+    rows = rows.select("*", *[differences(side).alias(f"_off_{side}") for side in groups])
+    rows = rows.select("*", *[_median(F.col(f"_off_{side}")).alias(f"_spread_{side}") for side in groups])
+
+    def far(price: str, side: str) -> Column:
+        off = F.abs(F.col(price) - F.col(f"median_{side}"))
+        return (off > deviations * F.col(f"_spread_{side}")) & (off > share * F.col(f"median_{side}"))
 
     known = F.col("median_before").isNotNull() | F.col("median_after").isNotNull()
     bad = F.array(*[
