@@ -1,15 +1,16 @@
 """Personal data in texts: strict patterns, and a boosted-tree selection of looser candidates.
 
 Four strict patterns with checks (address parts, digit counts, card checksum) give the spans that
-are always redacted.  Two loose generators propose further spans, which may overlap them: anything
-around an @, and any longer group of digits.  Most data that people mistype or write in an unusual
-way fails a strict check yet looks, in format and surroundings, just like what passes it.
+are always redacted.  Three loose generators propose further spans, which may overlap them: anything
+around an @, any longer group of digits, and long runs of mixed letters and digits, as secrets are.
 
-Gradient-boosted trees learn that look.  Candidates are described by a few small integers, so all
-candidates of a corpus shrink to one row per distinct description, with the number that overlap a
-strict span and the number that don't.  The trees are fitted on these counts over half of the
-documents, and on the other half each generator gets the lowest score threshold that keeps the
-wanted precision.
+Gradient-boosted trees choose among the proposals by format and surroundings.  Their examples are
+the strict spans as people mistype them (a lost dot or plus, a doubled or wrong digit), which fail
+the strict checks, and secrets that the text names as such, with and without that name.  All other
+proposals count as harmless.  Candidates are described by a few small integers, so all candidates of
+a corpus shrink to one row per distinct description.  The trees are fitted on these counts over half
+of the documents, and on the other half each generator gets the lowest score threshold that keeps
+the wanted precision.
 
 Everything runs as built-in expressions.  Texts are scanned once; what follows works on the found
 spans alone.
@@ -38,6 +39,7 @@ STRICT = {
 LOOSE = {
     "handle": r"(?:(?<![^\s@<>\"',;:()])|\G)[^\s@<>\"',;:()]++@[^\s@<>\"',;:()]++",
     "number": r"\+?\(?[0-9][\x20().0-9-]{5,}[0-9]",
+    "secret": r"(?:(?<![A-Za-z0-9_+/-])|\G)[A-Za-z0-9_+/-]{16,}+",
 }
 KINDS = [*STRICT, *LOOSE]
 
@@ -51,9 +53,10 @@ _ADDRESS = rf"^{_PART}(?:\.{_PART}){{3}}$"
 
 # Words that announce personal data, as they end the text before it.
 _CUE = r"(?i)(?:mail|phone|tel|call|fax|card|contact|address|ip)[^\p{L}]{0,4}$"
-_CONTEXT = 12
+_SECRET_CUE = r"(?i)(?:token|secret|passw(?:or)?d|pwd|key)[\"']?\s?[=:]\s?[\"']?$"
+_CONTEXT = 16
 
-FEATURES = ["loose", "digits", "separators", "dots", "plus", "before", "after", "cue"]
+FEATURES = ["loose", "digits", "separators", "dots", "plus", "changes", "before", "after", "cue"]
 MIN_PRECISION = 0.9
 
 
@@ -115,27 +118,56 @@ def _surroundings(char: Column) -> Column:
     )
 
 
+def _look(loose: Column, text: Column, before: Column, after: Column) -> Column:
+    """What the trees see of a candidate: its generator, format and surroundings."""
+    secret = loose == KINDS.index("secret")
+    return F.struct(
+        loose.alias("loose"),
+        F.least(F.length(_digits(text)), F.lit(20)).alias("digits"),
+        F.least(F.regexp_count(text, F.lit(r"[\x20()-]")), F.lit(6)).alias("separators"),
+        F.least(F.regexp_count(text, F.lit(r"\.")), F.lit(4)).alias("dots"),
+        text.startswith("+").cast("int").alias("plus"),
+        F.when(secret, F.least(F.regexp_count(text, F.lit("[A-Za-z][0-9]")), F.lit(8))).otherwise(0)
+        .alias("changes"),
+        _surroundings(F.right(before, F.lit(1))).alias("before"),
+        _surroundings(after).alias("after"),
+        F.when(secret, before.rlike(_SECRET_CUE)).otherwise(before.rlike(_CUE)).cast("int").alias("cue"),
+    )
+
+
+def _mistyped(kind: Column, text: Column) -> Column:
+    """A strict span with a usual slip: an address without its last dot or with a doubled digit, a
+    phone number without its plus.  A card number with a wrong digit looks like the right one."""
+    return (
+        F.when(kind == KINDS.index("email"), F.regexp_replace(text, r"\.(?=[^.]*$)", ""))
+        .when(kind == KINDS.index("ip"), F.concat(text, F.right(text, F.lit(1))))
+        .when(kind == KINDS.index("phone"), F.substring(text, 2, 1 << 30))
+        .otherwise(text)
+    )
+
+
 def _spans(docs: DataFrame) -> DataFrame:
-    """One row per match of any pattern: its document's row, place, validity and description."""
+    """One row per match of any pattern: its document's row, place and validity, its ``look`` if it
+    is a candidate, and the looks that it gives as ``examples`` of personal data."""
     order = Window.partitionBy("row", "kind").orderBy("at")
-    text = F.col("text")
+    text, kind = F.col("text"), F.col("kind")
     end = F.sum(F.col("gap") + F.length(text)).over(order)
+    proposed = (kind >= len(STRICT)) & (
+        (kind != KINDS.index("secret")) | (text.rlike("[0-9]") & text.rlike("[A-Za-z]"))
+    )
+    generator = F.when(kind == KINDS.index("email"), KINDS.index("handle")).otherwise(KINDS.index("number"))
+    slip = _look(generator, _mistyped(kind, text), F.col("before"), F.col("after"))
+    unnamed = _look(kind, text, F.lit(""), F.lit(""))
+    named_secret = (F.col("look.loose") == KINDS.index("secret")) & (F.col("look.cue") == 1)
     return (
         docs.select("row", F.posexplode("found").alias("at", "m")).select("row", "at", "m.*")
         .withColumn("end", end)
+        .withColumn("strict", _is_valid(kind, text))
+        .withColumn("look", F.when(proposed, _look(kind, text, F.col("before"), F.col("after"))))
         .select(
-            "row", "kind", "end", (F.col("end") - F.length(text)).alias("start"),
-            _is_valid(F.col("kind"), text).alias("strict"),
-            F.when(F.col("kind") >= len(STRICT), F.struct(
-                F.col("kind").alias("loose"),
-                F.least(F.length(_digits(text)), F.lit(20)).alias("digits"),
-                F.least(F.regexp_count(text, F.lit(r"[\x20()-]")), F.lit(6)).alias("separators"),
-                F.least(F.regexp_count(text, F.lit(r"\.")), F.lit(4)).alias("dots"),
-                text.startswith("+").cast("int").alias("plus"),
-                _surroundings(F.right("before", F.lit(1))).alias("before"),
-                _surroundings(F.col("after")).alias("after"),
-                F.col("before").rlike(_CUE).cast("int").alias("cue"),
-            )).alias("look"),
+            "row", "kind", "end", (F.col("end") - F.length(text)).alias("start"), "strict", "look",
+            F.when(F.col("strict"), F.array(slip)).when(named_secret, F.array("look", unnamed))
+            .alias("examples"),
         )
         .where("strict OR look IS NOT NULL")
     )
@@ -152,20 +184,27 @@ def _candidates(spans: DataFrame) -> DataFrame:
     return spans.withColumn("known", F.coalesce(known, F.lit(False))).where("look IS NOT NULL")
 
 
-def accepted_looks(candidates: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
-    """The descriptions of candidates that are to be redacted, one row each.
+def count_looks(spans: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per description, how many examples of personal data and how many other candidates have it,
+    in the half of the documents that trees are fitted on and in the half that tests them.
 
     Every feature has a few levels, so there are fewer than 200,000 descriptions at any data size.
     """
+    examples = spans.select("row", F.explode("examples").alias("look"), F.lit(True).alias("personal"))
+    others = candidates.where("NOT known AND examples IS NULL").select("row", "look", F.lit(False))
     fit_half = F.pmod(F.xxhash64("row"), F.lit(2)) == 0
-    counts = settled(
-        candidates.groupBy("look").agg(*[
-            F.count_if((fit_half == half) & (F.col("known") == known)).alias(name)
-            for name, half, known in (("fit_known", True, True), ("fit_other", True, False),
-                                      ("test_known", False, True), ("test_other", False, False))
+    return settled(
+        examples.union(others).groupBy("look").agg(*[
+            F.count_if((fit_half == half) & (F.col("personal") == personal)).alias(name)
+            for name, half, personal in (("fit_known", True, True), ("fit_other", True, False),
+                                         ("test_known", False, True), ("test_other", False, False))
         ]).select("look", *[F.col(f"look.{f}").alias(f) for f in FEATURES],
                   "fit_known", "fit_other", "test_known", "test_other")
     )
+
+
+def accepted_looks(counts: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
+    """The descriptions of :func:`count_looks` that are to be redacted, one row each."""
     both = counts.agg(F.sum("fit_known"), F.sum("fit_other")).first()
     if not all(both):
         return counts.where("false").select("look")
@@ -205,7 +244,7 @@ def find_personal_data(docs: DataFrame, min_precision: float = MIN_PRECISION) ->
     ))
     spans = settled(_spans(scanned))
     candidates = _candidates(spans)
-    looks = settled(accepted_looks(candidates, min_precision))
+    looks = settled(accepted_looks(count_looks(spans, candidates), min_precision))
     selected = candidates.where("NOT known").join(small_side(looks), "look", "left_semi")
     place = F.struct("kind", "start", "end")
     by_row = (

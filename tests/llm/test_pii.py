@@ -1,6 +1,7 @@
 """Personal data: strict spans against Python's regular expressions, and the loose ones' limits."""
 
 import os
+import random
 import re
 
 import pytest
@@ -60,6 +61,23 @@ def test_mistyped_cards_are_selected_where_most_cards_are_right(spark):
     assert all(not got[i] for i in range(401, 801))
 
 
+def test_secrets_are_found_with_and_without_their_name(spark):
+    """The tokens, addresses and slugs are made up for the test."""
+    rng = random.Random(3)
+    tokens = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(201)]
+    named = [f'Set token = "{t}" first.' for t in tokens[:200]]
+    slugs = [f"See the long-winded-title-of-post-{i} there." for i in range(200)]
+    mails = [f"Write to user{i}@mail.example.com today." for i in range(200)]
+    odd = [f"I pasted {tokens[200]} here.", "Write to someone@mailexamplecom today."]
+    df = spark.createDataFrame([(i, t, "") for i, t in enumerate(named + slugs + mails + odd)], SCHEMA)
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(df).collect()}
+    assert all(("secret", 13, 53) in got[i] for i in range(200))
+    assert all(not got[i] for i in range(200, 400))
+    assert all([s[0] for s in got[i]] == ["email"] for i in range(400, 600))
+    assert ("secret", 9, 49) in got[600]
+    assert got[601] == [("handle", 9, 31)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_whole_tables(spark, data_root, folder):
     path = os.path.join(data_root, folder)
