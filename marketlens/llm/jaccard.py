@@ -7,11 +7,12 @@ intersected before anything is verified.
 
 The work is done in two steps.  First the documents are dealt into clusters that no similar pair
 crosses.  A prefix that is longer by ``m - 1`` holds at least ``m`` n-grams of any similar set, so a
-document without ``m`` shared ones has no partner.  Of those that have, a second order, rarest
-n-grams first, drops the ``m - 1`` most common, and with them nearly all chance links.  Then the
-sets of each cluster meet in a task, which intersects the orders, verifies the rest exactly and
-returns links that connect what belongs together, not every pair.  Equal sets count as one from the start, and
-very large clusters are compared in blocks by several tasks.
+document without ``m`` shared ones has no partner.  The sets of the others are cut into more
+segments, by hash range, than two similar sets can have differences, so such a pair has a segment in
+common; texts that merely share a phrase or a passage rarely do.  Then the sets of each cluster meet
+in a task, which intersects the orders, verifies the rest exactly and returns links that connect
+what belongs together, not every pair.  Equal sets count as one from the start, and very large
+clusters are compared in blocks by several tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ PERCENT = 90
 ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 CLUSTER_BLOCK = 4_000  # sets of one cluster that a task compares with as many others
+_RUN_SHINGLES = 1 << 21  # n-grams that are cut into segments at once
 _SEED = 42
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -113,6 +115,66 @@ def _prefixes(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataF
             })
 
 
+def _size_bands(last: int) -> np.ndarray:
+    """Lower ends of bands of set sizes, each about a quarter wide, up to one above ``last``."""
+    ends = [1]
+    while ends[-1] <= last:
+        ends.append(max(ends[-1] + 1, ends[-1] * 5 // 4))
+    return np.array(ends, np.int64)
+
+
+def segment_keys(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``sets`` and keys, such that any two similar but different sets share a key.
+
+    Sets of at most ``s`` n-grams and their similar larger ones differ in at most
+    ``d = (100 - percent) s / percent``.  Of ``d + 1 + spare`` segments more than ``spare`` are
+    equal.  Each segment that is not empty gives a key; a set with more than ``spare`` empty ones,
+    which is very rare, gets one key more, that of all such sets.  The smaller set's size band
+    decides on the segments, so a set is cut for every band that a smaller partner may lie in.
+    """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    values = np.concatenate(sets)
+    mixed = _mixed(values)
+    bands = _size_bands(int(sizes.max()))
+    differences = (100 - percent) * (np.append(bands[1:], bands[-1] + 1) - 1) // percent
+    spare = 2 + differences // 8
+    lowest = np.searchsorted(bands, (percent * sizes + 99) // 100, "right") - 1
+    highest = np.searchsorted(bands, sizes, "right") - 1
+    places, keys = [], []
+    for back in range(int((highest - lowest).max()) + 1):
+        band = highest - back
+        cut = (band >= lowest) & (differences[band] > 0)
+        if not cut.any():
+            continue
+        segments = (differences + 1 + spare)[band]
+        inside = np.flatnonzero(cut.repeat(sizes))
+        owner = np.arange(len(sets)).repeat(sizes)[inside]
+        # Sets are sorted, so each segment is a run of neighbours.
+        segment = ((values[inside] >> np.uint64(32)) * segments[owner].astype(np.uint64)) >> np.uint64(32)
+        first = np.flatnonzero(
+            (np.diff(owner, prepend=-1) != 0) | (np.diff(segment.astype(np.int64), prepend=-1) != 0)
+        )
+        content = np.add.reduceat(mixed[inside], first)
+        label = (band[owner[first]].astype(np.uint64) << np.uint64(32)) + segment[first] + np.uint64(1)
+        places.append(owner[first])
+        keys.append(_mixed(content + _mixed(label)))
+        full = np.bincount(owner[first], minlength=len(sets))
+        sparse = np.flatnonzero(cut & (segments - full > spare[band]))
+        places.append(sparse)
+        keys.append(_mixed(band[sparse].astype(np.uint64) << np.uint64(32)))
+    if not places:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    return np.concatenate(places), np.concatenate(keys)
+
+
+def _segment_rows(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        run = frame["n_shingles"].cumsum() // _RUN_SHINGLES
+        for _, part in frame.groupby(run):
+            places, keys = segment_keys([np.frombuffer(s, "<u8") for s in part["shingles"]], percent)
+            yield pd.DataFrame({"shingle": keys.view(np.int64), "node": part["node"].to_numpy()[places]})
+
+
 def _segments(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places start, start + 1, ... of every segment, one after the other."""
     ends = np.cumsum(lengths)
@@ -195,20 +257,16 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     )
     able = settled(
         prefixes.join(small_side(_in_several(prefixes)), "shingle")
-        .groupBy("node", "least").agg(F.collect_set("shingle").alias("shared"))
-        .where("size(shared) >= least")
+        .groupBy("node", "least").agg(F.count_distinct("shingle").alias("shared"))
+        .where("shared >= least").select("node")
     )
-    rows = able.select("node", "least", F.explode("shared").alias("shingle"))
-    spread = settled(rows.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1"))
-    rarest = F.array_sort(F.collect_list(F.struct("nodes", "shingle")))
-    kept = settled(
-        rows.join(small_side(spread), "shingle").groupBy("node", "least").agg(rarest.alias("shared"))
-        .where("size(shared) >= least")
-        .select("node", F.explode(F.slice("shared", F.lit(1), F.size("shared") - F.col("least").cast("int") + 1))
-                .alias("s"))
-        .select("node", "s.shingle")
+    segments = written(
+        sets.where("node IS NOT NULL").select("node", "n_shingles", "shingles").mapInPandas(
+            lambda frames: _segment_rows(frames, percent), "shingle long, node long"
+        ).join(small_side(able), "node", "left_semi"),
+        "segments",
     )
-    links = kept.join(small_side(_in_several(kept)), "shingle").select("node", "low").distinct()
+    links = segments.join(small_side(_in_several(segments)), "shingle").select("node", "low").distinct()
     others = connected_components(links)
     return settled(
         others.select("node", F.col("root").alias("cluster"))

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from marketlens.llm import jaccard, queries
@@ -71,6 +72,21 @@ def test_copies_chains_and_shared_passages(spark, monkeypatch, block):
     assert len({c for _, _, c in want}) < len(want) - 60
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_a_segment(percent):
+    """Sets that differ as much as they may, of sizes on both sides of every band's end."""
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 60), 299, 2_000]:
+        values = rng.permutation(np.unique(rng.integers(0, 2**64, 3 * size, dtype=np.uint64)))
+        most = (100 - percent) * size // percent
+        for gone in range(min(most, 9) + 1):
+            one, other = values[:size], values[gone:size + most - gone]
+            both = max(size - gone, 0)
+            if most and 100 * both >= percent * (size + len(other) - both):
+                places, keys = jaccard.segment_keys([np.sort(one), np.sort(other)], percent)
+                assert set(keys[places == 0]) & set(keys[places == 1])
+
+
 def test_no_links_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b c d"), (2, "e f g h")], "doc_id long, text string")
     assert sorted(map(tuple, jaccard.similar_documents(df).collect())) == [(1, 2, 1), (2, 2, 2)]
