@@ -9,17 +9,21 @@ a whole feature table is one ``transform`` on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.watchlist import bounded_broadcast
 from marketlens.schemas import MODEL_INPUTS
+from marketlens.session import shared_dir
 
 KEY = ["ticker", "date"]
 
@@ -217,34 +221,95 @@ def label_balance(training: DataFrame) -> DataFrame:
     )
 
 
-def direction_backtest(rows: DataFrame, **forest) -> DataFrame:
-    """Accuracy by month of models that know only the days before it.
+def _walk_forward(rows: DataFrame, **forest) -> Iterator[tuple]:
+    """Per month but the first: its first day, the rows known before it, its own rows and the model
+    trained on the known ones, or None if they don't allow one.
 
-    ``rows`` is a training set with ``next_date``, the day that decides the label.  Every month but
-    the first gets a model of its own, so the loop is as long as the calendar, not the data.
+    The loop is as long as the calendar, not the data.
     """
-    spark = rows.sparkSession
     month = F.to_date(F.date_trunc("month", "date"))
     rows = rows.persist()
-    results = []
     try:
         months = sorted(r[0] for r in rows.select(month).distinct().collect())
         for cut in months[1:]:
             known = rows.where((F.col("date") < F.lit(cut)) & (F.col("next_date") < F.lit(cut)))
-            test = rows.where(month == F.lit(cut))
-            right = F.lit(None).cast("int")
             try:
                 model = train_direction_model(known.drop("next_date"), **forest).model
-                test = score(model, test)
-                right = (F.col("prediction") == F.col("label")).cast("int")
             except TrainingDataError:
-                pass  # this month has no model; the others go on
-            n, up, correct = test.agg(F.count(F.lit(1)), F.sum("label"), F.sum(right)).first()
-            accuracy = None if correct is None else correct / n
-            results.append((cut, known.count(), n, up, correct, accuracy))
+                model = None  # this month has no model; the others go on
+            yield cut, known, rows.where(month == F.lit(cut)), model
     finally:
         rows.unpersist()
-    return spark.createDataFrame(
+
+
+def direction_backtest(rows: DataFrame, **forest) -> DataFrame:
+    """Accuracy by month of models that know only the days before it.
+
+    ``rows`` is a training set with ``next_date``, the day that decides the label.
+    """
+    results = []
+    for cut, known, test, model in _walk_forward(rows, **forest):
+        right = F.lit(None).cast("int")
+        if model:
+            test = score(model, test)
+            right = (F.col("prediction") == F.col("label")).cast("int")
+        n, up, correct = test.agg(F.count(F.lit(1)), F.sum("label"), F.sum(right)).first()
+        accuracy = None if correct is None else correct / n
+        results.append((cut, known.count(), n, up, correct, accuracy))
+    return rows.sparkSession.createDataFrame(
         results, "cut date, train_rows bigint, test_rows bigint, test_up_rows bigint, "
                  "correct bigint, accuracy double"
     )
+
+
+def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel | None:
+    """How often the price rose at each ``prob_up``, as a function that never falls.
+
+    None if ``scored`` has no rows to learn from.
+    """
+    learned = scored.select("prob_up", F.col("label").cast("double").alias("label"))
+    if learned.isEmpty():
+        return None
+    return IsotonicRegression(featuresCol="prob_up", predictionCol="calibrated_up").fit(learned)
+
+
+def calibrate(scored: DataFrame, calibration: IsotonicRegressionModel | None) -> DataFrame:
+    """Add ``calibrated_up`` and ``confidence``, the percentage for the predicted direction.
+
+    Both are null without a calibration and for rows that the model did not score.
+    """
+    up = F.lit(None).cast("double")
+    if calibration:
+        # The calibration takes no nulls; -1 stands for them and is taken out again.
+        filled = scored.withColumn("prob_up", F.coalesce("prob_up", F.lit(-1.0)))
+        scored = calibration.transform(filled).withColumn("prob_up", F.expr("nullif(prob_up, -1)"))
+        up = F.when(F.col("prob_up").isNotNull(), F.col("calibrated_up"))
+    share = F.when(F.col("prediction") == 1, F.col("calibrated_up")).otherwise(1 - F.col("calibrated_up"))
+    return scored.withColumn("calibrated_up", up).withColumn("confidence", F.round(100 * share, 1))
+
+
+def calibrated_backtest(rows: DataFrame, **forest) -> tuple[DataFrame, IsotonicRegressionModel | None]:
+    """Every backtest prediction with a confidence learned from earlier months only, and a
+    calibration learned from all months, for forecasts to come.
+
+    ``rows`` is as in :func:`direction_backtest`.  A prediction teaches a later month only if the day
+    that decides it lies before that month.
+    """
+    spark: SparkSession = rows.sparkSession
+    shared_dir(spark)
+    columns = ["cut", *KEY, "label", "prediction", "prob_up"]
+    earlier = spark.createDataFrame(
+        [], "cut date, ticker string, date date, label int, prediction int, prob_up double, next_date date"
+    )
+    months = [calibrate(earlier.select(*columns), None)]
+    for cut, _, test, model in _walk_forward(rows, **forest):
+        if model:
+            # Later months learn from these rows: score them once.
+            scored = (
+                score(model, test).withColumn("cut", F.lit(cut))
+                .select(*columns, "next_date").checkpoint()
+            )
+            known = earlier.where(F.col("next_date") < F.lit(cut))
+            months.append(calibrate(scored.select(*columns), fit_calibration(known)))
+            earlier = earlier.union(scored)
+    return reduce(DataFrame.union, months), fit_calibration(earlier)

@@ -165,14 +165,29 @@ def stored_feature_forecasts(spark: SparkSession, folder: str,
     )
 
 
-def direction_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Walk-forward accuracy of the direction model, month by month."""
+def _backtest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The training set with the day that decides each label."""
     prices, news = _tables(spark, folder)
     next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date"))
     labelled = mdl.next_day_label(feat.daily_features(prices, news)).withColumn("next_date", next_date)
-    return mdl.direction_backtest(
-        mdl.training_set(labelled, feat.daily_sentiment(news), "next_date")
-    )
+    return mdl.training_set(labelled, feat.daily_sentiment(news), "next_date")
+
+
+def direction_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward accuracy of the direction model, month by month."""
+    return mdl.direction_backtest(_backtest_rows(spark, folder))
+
+
+def calibrated_confidence(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Backtest predictions with a confidence that matches how often such ones came true.
+
+    The calibration from all months is saved at ``path``, by default a new folder below the shared
+    one; :func:`marketlens.operators.model.calibrate` applies it to new forecasts.
+    """
+    calibrated, calibration = mdl.calibrated_backtest(_backtest_rows(spark, folder))
+    if calibration:
+        calibration.write().save(path or f"{run_dir(spark, 'model')}/calibration")
+    return calibrated
 
 
 def ticker_dashboard(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

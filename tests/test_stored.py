@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import shutil
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import features as feat
@@ -117,6 +119,43 @@ def test_backtest_finds_a_signal_and_never_learns_from_later_days(spark):
     assert march.train_rows == 116 and march.accuracy < 0.1
 
 
+def _never_falling(points):
+    """The non-decreasing step values with the least squared error: {x: value}."""
+    by_x = {}
+    for x, y in points:
+        by_x.setdefault(x, []).append(y)
+    pools = []
+    for x in sorted(by_x):
+        pools.append(([x], by_x[x]))
+        while len(pools) > 1 and (sum(pools[-2][1]) / len(pools[-2][1])
+                                  >= sum(pools[-1][1]) / len(pools[-1][1])):
+            (xs, ys), (more_xs, more_ys) = pools[-2:]
+            pools[-2:] = [(xs + more_xs, ys + more_ys)]
+    return {x: sum(ys) / len(ys) for xs, ys in pools for x in xs}
+
+
+def test_confidence_is_learned_from_earlier_months(spark):
+    # Every fifth label is turned round, so that raw votes are too sure of themselves.
+    noisy = F.when(F.dayofmonth("date") % 5 == 0, 1 - F.col("label")).otherwise(F.col("label"))
+    training = _training_rows(spark).withColumn("label", noisy.cast("int"))
+    result, calibration = mdl.calibrated_backtest(training, num_trees=20)
+    rows = result.collect()
+    decided = {(r.ticker, r.date): r.next_date for r in training.collect()}
+    first, march = dt.date(2025, 2, 1), dt.date(2025, 3, 1)
+    assert [sum(r.cut == cut for r in rows) for cut in (first, march)] == [56, 62]
+    assert all(r.calibrated_up is None and r.confidence is None for r in rows if r.cut == first)
+    steps = _never_falling([(r.prob_up, r.label) for r in rows
+                            if r.cut == first and decided[r.ticker, r.date] < march])
+    xs = sorted(steps)
+    for r in (r for r in rows if r.cut == march):
+        want = np.interp(r.prob_up, xs, [steps[x] for x in xs])
+        assert r.calibrated_up == pytest.approx(want)
+        assert r.confidence == pytest.approx(100 * (want if r.prediction == 1 else 1 - want), abs=0.051)
+    unscored = result.limit(1).select("ticker", F.lit(None).cast("int").alias("prediction"),
+                                      F.lit(None).cast("double").alias("prob_up"))
+    assert mdl.calibrate(unscored, calibration).first().calibrated_up is None
+
+
 def test_sentiment_and_forest_do_not_depend_on_row_order(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     prices, news = (read_table(spark, folder, t) for t in TABLES)
