@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.values import safe_ratio
+from marketlens.operators.bars import last_polled_bars, normalize_bars
+from marketlens.operators.cleanup import dedupe_stored_news
 from marketlens.operators.features import (
     daily_ohlcv,
     daily_return,
@@ -21,7 +24,7 @@ from marketlens.operators.features import (
 )
 from marketlens.operators.ranking import top_n_per_group, with_global_position
 from marketlens.operators.watchlist import bounded_broadcast
-from marketlens.sources.tables import scan_news
+from marketlens.sources.tables import scan_news, scan_news
 
 
 def distinct_tickers(daily: DataFrame) -> DataFrame:
@@ -267,3 +270,43 @@ def weekly_market_report(prices: DataFrame, news: DataFrame) -> DataFrame:
         F.coalesce("num_articles", zero).alias("num_articles"),
         F.try_divide("_sum", F.col("num_articles").cast("double")).alias("avg_sentiment"),
     )
+
+
+def headline_price_reaction(news: DataFrame, bars: DataFrame, zone: str = "America/New_York",
+                            bars_after: int = 12, bar_minutes: int = 5) -> DataFrame:
+    """For every stored article, the ticker's last close before it and the close some bars later.
+
+    ``zone`` is the exchange's, whose clock bar times use.  Bars are counted as rows, so nights and
+    weekends take no time.  Publish times are looked up once each: a ticker with very many articles
+    brings no more rows to the lookup than there are moments.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("published_utc"))
+    articles = (
+        with_news_time(dedupe_stored_news(scan_news(news))).where(F.col("published_utc").isNotNull())
+        .select("id", "ticker", local.alias("published_local"), "sentiment_score")
+    )
+    in_time = Window.partitionBy("ticker").orderBy("bar_time")
+    found = F.struct(
+        F.col("bar_time").alias("before_time"), F.col("close").alias("before_close"),
+        F.lead("bar_time", bars_after).over(in_time).alias("after_time"),
+        F.lead("close", bars_after).over(in_time).alias("after_close"),
+    )
+    ended = F.timestamp_add("MINUTE", F.lit(bar_minutes), F.col("bar_time"))
+    closes = (
+        normalize_bars(last_polled_bars(bars)).where(F.col("close").isNotNull())
+        .select("ticker", ended.alias("published_local"), found.alias("bar"))
+    )
+    moments = articles.select("ticker", "published_local").distinct().withColumn("asked", F.lit(True))
+    until = Window.partitionBy("ticker").orderBy("published_local").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    placed = (
+        closes.unionByName(moments, allowMissingColumns=True)
+        .withColumn("bar", F.last("bar", ignorenulls=True).over(until))
+        .where("asked").select("ticker", "published_local", "bar.*")
+    )
+    change = safe_ratio(F.col("after_close") - F.col("before_close"), F.col("before_close"))
+    return articles.join(placed, ["ticker", "published_local"]).select(
+        "id", "ticker", "published_local", "sentiment_score", "before_time", "before_close",
+        "after_time", "after_close", change.alias("reaction"),
+    )

@@ -125,6 +125,13 @@ def next_session_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def headline_price_reaction(spark: SparkSession, folder: str) -> DataFrame:
+    """For every stored article, how far the price moved in the trading hour after it."""
+    return rep.headline_price_reaction(
+        read_table(spark, folder, "news_sentiment"), read_table(spark, folder, "price_bars")
+    )
+
+
 def bad_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Bars with a price far off its neighbours, written to a quarantine table."""
     path = f"{run_dir(spark, 'quarantine')}/bad_ticks"

@@ -4,6 +4,7 @@ from marketlens.plans.features_sql import (
     DAILY_BARS,
     DAILY_NEWS,
     DAILY_RETURNS,
+    DEDUPE_STORED_NEWS_SQL,
     FEATURE_CTES,
     INDICATORS,
     NEWS_ROWS,
@@ -152,6 +153,25 @@ SELECT b.ticker, b.date, coalesce(avg(p.sentiment_score), 0) AS avg_sentiment,
 FROM daily_bars b LEFT JOIN placed p USING (ticker, date) GROUP BY ALL
 """
 
+HEADLINE_PRICE_REACTION_SQL = (
+    _SESSION_BARS + ","
+    + NEWS_ROWS.replace("FROM news_sentiment)", "FROM (" + DEDUPE_STORED_NEWS_SQL + "))") + """
+, articles AS (
+  SELECT id, ticker, sentiment_score,
+         timezone('America/New_York', timezone('UTC', published_utc)) AS published_local
+  FROM news_rows WHERE published_utc IS NOT NULL
+), closes AS (
+  SELECT ticker, bar_time AS before_time, close AS before_close,
+         lead(bar_time, 12) OVER w AS after_time, lead(close, 12) OVER w AS after_close,
+         bar_time + INTERVAL 5 MINUTE AS ended
+  FROM normal WHERE close IS NOT NULL WINDOW w AS (PARTITION BY ticker ORDER BY bar_time)
+)
+SELECT a.id, a.ticker, a.published_local, a.sentiment_score, c.before_time, c.before_close,
+       c.after_time, c.after_close,
+       CASE WHEN c.before_close <> 0 THEN (c.after_close - c.before_close) / c.before_close END AS reaction
+FROM articles a ASOF LEFT JOIN closes c ON a.ticker = c.ticker AND a.published_local >= c.ended
+""")
+
 BAD_TICKS_SQL = _SESSION_BARS + """
 , medians AS (
   SELECT ticker, bar_time, open, high, low, close,

@@ -50,6 +50,7 @@ CASES = [
     (reports.weekly_market_report, reports_sql.WEEKLY_MARKET_REPORT_SQL),
     (reports.full_session_ohlcv, reports_sql.FULL_SESSION_OHLCV_SQL),
     (reports.next_session_sentiment, reports_sql.NEXT_SESSION_SENTIMENT_SQL),
+    (reports.headline_price_reaction, reports_sql.HEADLINE_PRICE_REACTION_SQL),
     (reports.bad_ticks, reports_sql.BAD_TICKS_SQL),
     (reports.poll_outages, reports_sql.POLL_OUTAGES_SQL),
     (ingest.rescore_stored_news, ingest_sql.RESCORE_STORED_NEWS_SQL),
