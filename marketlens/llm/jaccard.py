@@ -37,7 +37,8 @@ PERCENT = 90
 ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 CLUSTER_BLOCK = 4_000  # sets of one cluster that a task compares with as many others
-_RUN_SHINGLES = 1 << 21  # n-grams that are cut into segments at once
+_RUN_SHINGLES = 1 << 18  # n-grams that are cut into segments at once
+_RUN_DOCS = 1_000  # documents whose n-grams are hashed at once
 _SEED = 42
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -81,7 +82,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> list[np
 
 def _set_rows(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for docs in text_blocks(batch):
+        for docs in text_blocks(batch, _RUN_DOCS):
             sets = shingle_sets(docs.column("text"), shingle_words)
             packed = [s.astype("<u8").tobytes() for s in sets]
             nodes = [
