@@ -13,13 +13,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.times import wall_clock_text
+from marketlens.functions.times import parse_price_time, wall_clock_text
 from marketlens.functions.values import is_missing, nan_to_null
 from marketlens.operators.features import bar_aggregates
 from marketlens.operators.watchlist import watchlist_tickers
 
 POLL_KEY = ["poll_id", "ticker"]
 BAR_VALUES = ["Open", "High", "Low", "Close", "Volume"]
+BAR_MINUTES = 5
 RAW_COLUMNS = ["ticker", "poll_id", "polled_at", "bar_time", *BAR_VALUES]
 
 
@@ -120,3 +121,25 @@ def full_session_ohlcv(bars: DataFrame) -> DataFrame:
         .groupBy("ticker", "date")
         .agg(F.count(F.lit(1)).alias("bars"), *bar_aggregates(F.col("bar_time")))
     )
+
+
+def finished_bars(bars: DataFrame) -> DataFrame:
+    """The bars that were polled after their last minute, so that no value changes any more."""
+    return bars.where(F.col("polled_at") >= F.col("bar_time") + F.make_dt_interval(mins=F.lit(BAR_MINUTES)))
+
+
+def with_final_values(prices: DataFrame, bars: DataFrame) -> DataFrame:
+    """Stored price rows with the values of their finished bar, as it was polled last.
+
+    A value that the finished bar lacks stays as stored, and so does a row without such a bar; NaN
+    prices become null.  Other columns and the number of rows stay.
+    """
+    values = [c.lower() for c in BAR_VALUES]
+    final = normalize_bars(last_polled_bars(finished_bars(bars))).select(
+        F.col("ticker").alias("_ticker"), "bar_time", *[F.col(v).alias(f"_{v}") for v in values]
+    ).withColumnRenamed("bar_time", "_bar_time")
+    same_bar = (F.col("ticker") == F.col("_ticker")) & (parse_price_time(F.col("timestamp")) == F.col("_bar_time"))
+    stored = {v: F.col(v) if v == "volume" else nan_to_null(F.col(v)) for v in values}
+    return prices.join(final, same_bar, "left").select(*[
+        F.coalesce(f"_{c}", stored[c]).alias(c) if c in stored else c for c in prices.columns
+    ])

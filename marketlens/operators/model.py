@@ -9,7 +9,7 @@ a whole feature table is one ``transform`` on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +31,8 @@ KEY = ["ticker", "date"]
 NUM_TREES = 100
 MAX_DEPTH = 10
 SEED = 42
+# Number of trees and greatest depth of the forests that tuning compares.
+FOREST_SETTINGS = ((20, 5), (20, 10), (100, 5), (100, 10))
 # Training rows per partition; the training set is split into as many partitions as needed.
 TRAIN_ROWS_PER_PARTITION = 20_000
 
@@ -262,6 +264,30 @@ def direction_backtest(rows: DataFrame, **forest) -> DataFrame:
     )
 
 
+def compare_forests(rows: DataFrame, settings: Iterable[tuple[int, int]] = FOREST_SETTINGS
+                    ) -> tuple[DataFrame, tuple[int, int] | None]:
+    """Backtest accuracy of forests by number of trees and greatest depth, and the best of them.
+
+    ``rows`` is as in :func:`direction_backtest`.  Of equally accurate forests the one with fewer
+    trees is best, then the shallower one; none is if no month had a model.
+    """
+    spark: SparkSession = rows.sparkSession
+    shared_dir(spark)
+    rows = rows.checkpoint()
+    results = []
+    for trees, depth in sorted(set(settings)):
+        tested = direction_backtest(rows, num_trees=trees, max_depth=depth).where("correct IS NOT NULL")
+        n, correct = tested.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("test_rows", "correct")]).first()
+        results.append((trees, depth, n, correct, correct / n if n else None))
+    # The settings are in order, and max keeps the first of equals.
+    best = max((r for r in results if r[2]), key=lambda r: r[4], default=None)
+    compared = spark.createDataFrame(
+        [(*r, r is best) for r in results],
+        "trees int, depth int, test_rows bigint, correct bigint, accuracy double, chosen boolean",
+    )
+    return compared, best and best[:2]
+
+
 def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel | None:
     """How often the price rose at each ``prob_up``, as a function that never falls.
 

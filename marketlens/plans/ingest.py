@@ -7,6 +7,8 @@ tables (see ``marketlens.sources.stored``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,29 +214,46 @@ def refresh_features(spark: SparkSession, folder: str, store: str) -> DataFrame:
     return read_features(spark, store)
 
 
-def rescore_stored_news(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Score and label every stored headline anew, and replace the stored headline table.
+def _rewrite(spark: SparkSession, folder: str, store: str, name: str,
+             change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace stored table ``name`` by what ``change`` makes of its rows; returns the new rows.
 
-    Headlines that other jobs store in the meantime stay as they are.
+    Readers see the old table or the new one.  Rows that other jobs store in the meantime stay as
+    they are.
     """
-    store = store or run_dir(spark, "store")
-    path = stored_path(store, "news_sentiment")
+    path = stored_path(store, name)
     with writing(path):
-        number = take_number(spark, path, above=first_ids_above(spark, folder, "news_sentiment", store))
-        kept, replaced = store_rows(spark, store, "news_sentiment", number)
-        news = kept.where("id IS NOT NULL")
+        number = take_number(spark, path, above=first_ids_above(spark, folder, name, store))
+        kept, replaced = store_rows(spark, store, name, number)
+        rows = kept.where("id IS NOT NULL")
         if 0 in replaced:
-            news = read_table(spark, folder, "news_sentiment").unionByName(news, allowMissingColumns=True)
+            rows = read_table(spark, folder, name).unionByName(rows, allowMissingColumns=True)
+        changed = change(rows).unionByName(kept.where("id IS NULL"))
+        write_batch(changed.select(*ROWS[name].fieldNames()), path, number, replaced)
+    return read_one_batch(spark, store, name, number)
+
+
+def rescore_stored_news(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Score and label every stored headline anew, and replace the stored headline table."""
+    def rescored(news: DataFrame) -> DataFrame:
         scored = score_texts(
             news, "headline", [c for c in news.columns if not c.startswith("sentiment_")],
             read_table(spark, folder, "lexicon"), read_table(spark, folder, "modifiers"),
             score="sentiment_score",
         )
-        rescored = label_scores(scored, "sentiment_score", "sentiment_label").unionByName(
-            kept.where("id IS NULL")
-        )
-        write_batch(rescored.select(*ROWS["news_sentiment"].fieldNames()), path, number, replaced)
-    return read_one_batch(spark, store, "news_sentiment", number)
+        return label_scores(scored, "sentiment_score", "sentiment_label")
+
+    return _rewrite(spark, folder, store or run_dir(spark, "store"), "news_sentiment", rescored)
+
+
+def correct_stored_prices(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Give every stored price row the final values of its bar, and replace the stored price table.
+
+    A poll stores its newest bar, which is often still growing; later polls return it finished.
+    """
+    bars = read_price_bars(spark, folder)
+    return _rewrite(spark, folder, store or run_dir(spark, "store"), "stock_prices",
+                    lambda prices: bar_ops.with_final_values(prices, bars))
 
 
 def add_late_rows(spark: SparkSession, folder: str, store: str, late: str, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 r"""Reference SQL (DuckDB dialect) stating what the ingest and scoring jobs return."""
 
-from marketlens.plans.features_sql import NEWS_TIME_PATTERN, with_ctes
+from marketlens.plans.features_sql import NEWS_TIME_PATTERN, PRICE_ROWS, with_ctes
 
 READ_PRICE_BARS_SQL = "SELECT * FROM price_bars"
 
@@ -237,3 +237,18 @@ SELECT w.ticker,
 FROM watch w LEFT JOIN last_bar l ON l.ticker = w.ticker
 WHERE w.ticker IN (SELECT ticker FROM price_bars UNION SELECT ticker FROM news_responses)
 """
+
+# Of the polls that saw a bar after its five minutes, the last one has its final values.
+CORRECT_STORED_PRICES_SQL = with_ctes(PRICE_ROWS) + """
+, final_bars AS (
+  SELECT * FROM price_bars WHERE polled_at >= bar_time + INTERVAL 5 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY ticker, bar_time ORDER BY polled_at DESC, poll_id DESC) = 1
+)
+SELECT p.id, p.ticker, p.timestamp,
+       coalesce(CASE WHEN NOT isnan(b.Open) THEN b.Open END, p.open) AS open,
+       coalesce(CASE WHEN NOT isnan(b.High) THEN b.High END, p.high) AS high,
+       coalesce(CASE WHEN NOT isnan(b.Low) THEN b.Low END, p.low) AS low,
+       coalesce(CASE WHEN NOT isnan(b.Close) THEN b.Close END, p.close) AS close,
+       coalesce(CAST(trunc(CASE WHEN NOT isnan(b.Volume) THEN b.Volume END) AS BIGINT), p.volume) AS volume
+FROM price_rows p LEFT JOIN final_bars b ON b.ticker = p.ticker AND b.bar_time = p.ts
+"""

@@ -7,6 +7,8 @@ with a model saved earlier.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,13 @@ from marketlens.operators import reports as rep
 from marketlens.plans.ingest import scheduled_refresh
 from marketlens.session import run_dir
 from marketlens.sources import store as st
-from marketlens.sources.stored import has_features, read_features, read_stored
+from marketlens.sources.stored import (
+    has_features,
+    model_path as stored_model_path,
+    read_features,
+    read_stored,
+    save_model,
+)
 from marketlens.sources.tables import read_table
 
 
@@ -71,10 +79,9 @@ def training_set(spark: SparkSession, folder: str, store: str | None = None) ->
     return mdl.training_set(labelled, feat.daily_sentiment(news))
 
 
-def _train(spark: SparkSession, folder: str, path: str | None = None,
-           store: str | None = None) -> tuple[mdl.TrainedModel, str]:
-    trained = mdl.train_direction_model(training_set(spark, folder, store))
-    path = path or f"{run_dir(spark, 'model')}/direction"
+def _train(spark: SparkSession, folder: str) -> tuple[mdl.TrainedModel, str]:
+    trained = mdl.train_direction_model(training_set(spark, folder))
+    path = f"{run_dir(spark, 'model')}/direction"
     trained.model.write().save(path)
     return trained, path
 
@@ -155,19 +162,19 @@ def stored_feature_forecasts(spark: SparkSession, folder: str,
     the feature table; the forecasts load both.  A ``store`` that has them is served as it is.
     """
     store = store or run_dir(spark, "store")
-    model_path = f"{store}/model"
-    if not st.path_exists(spark, model_path):
-        _train(spark, folder, model_path, store)
+    if not stored_model_path(spark, store):
+        save_model(spark, mdl.train_direction_model(training_set(spark, folder, store)).model, store)
     if not has_features(spark, store):
         scheduled_refresh(spark, folder, store)
-    return _latest_predictions(PipelineModel.load(model_path), read_features(spark, store)).select(
+    model = PipelineModel.load(stored_model_path(spark, store))
+    return _latest_predictions(model, read_features(spark, store)).select(
         "ticker", "date", "direction", "confidence", "status"
     )
 
 
-def _backtest_rows(spark: SparkSession, folder: str) -> DataFrame:
+def _backtest_rows(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The training set with the day that decides each label."""
-    prices, news = _tables(spark, folder)
+    prices, news = _tables(spark, folder, store)
     next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date"))
     labelled = mdl.next_day_label(feat.daily_features(prices, news)).withColumn("next_date", next_date)
     return mdl.training_set(labelled, feat.daily_sentiment(news), "next_date")
@@ -178,6 +185,23 @@ def direction_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.direction_backtest(_backtest_rows(spark, folder))
 
 
+def tune_direction_model(spark: SparkSession, folder: str, store: str | None = None,
+                         settings: Iterable[tuple[int, int]] = mdl.FOREST_SETTINGS) -> DataFrame:
+    """Compare forests by their accuracy on later months and save the best as the store's model.
+
+    ``settings`` has the number of trees and the greatest depth of each forest.  The best one is
+    trained again on all days; if no month could be tested, the saved model stays.
+    """
+    store = store or run_dir(spark, "store")
+    compared, best = mdl.compare_forests(_backtest_rows(spark, folder, store), settings)
+    if best:
+        trees, depth = best
+        training = training_set(spark, folder, store)
+        trained = mdl.train_direction_model(training, num_trees=trees, max_depth=depth)
+        save_model(spark, trained.model, store)
+    return compared
+
+
 def calibrated_confidence(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Backtest predictions with a confidence that matches how often such ones came true.
 

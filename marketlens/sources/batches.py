@@ -110,7 +110,12 @@ def write_batch(df: DataFrame, path: str, number: int, replaces: Iterable[int] =
     small file per shuffle partition.
     """
     df.hint("rebalance").write.mode("overwrite").parquet(f"{path}/batch={number}")
-    _write_text(df.sparkSession, f"{path}/_done/{number}", " ".join(map(str, sorted(replaces))))
+    finish(df.sparkSession, path, number, replaces)
+
+
+def finish(spark: SparkSession, path: str, number: int, replaces: Iterable[int] = ()) -> None:
+    """Let batch ``number`` count, now that its folder is whole."""
+    _write_text(spark, f"{path}/_done/{number}", " ".join(map(str, sorted(replaces))))
 
 
 def current_batches(spark: SparkSession, path: str, before: int | None = None) -> list[int]:

@@ -13,6 +13,7 @@ stored twice.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +23,12 @@ from marketlens.operators.ids import max_stored_id
 from marketlens.operators.watchlist import bounded_broadcast
 from marketlens.sources.batches import (
     current_batches,
+    finish,
     has_batches,
     is_done,
     newest_per_key,
     read_batches,
+    take_number,
 )
 from marketlens.sources.store import path_exists
 from marketlens.sources.tables import read_table, table_path
@@ -130,6 +133,21 @@ def has_features(spark: SparkSession, store: str) -> bool:
     return bool(set(current_batches(spark, stored_path(store, "daily_features"))) - {0})
 
 
+def save_model(spark: SparkSession, model: PipelineModel, store: str) -> None:
+    """Save the direction model of ``store``; once whole, it serves instead of the one before."""
+    path = stored_path(store, "direction_model")
+    number = take_number(spark, path)
+    model.write().save(f"{path}/batch={number}")
+    finish(spark, path, number)
+
+
+def model_path(spark: SparkSession, store: str) -> str | None:
+    """The folder of the direction model that ``store`` saved last; None if it has none."""
+    path = stored_path(store, "direction_model")
+    newest = max(current_batches(spark, path))
+    return f"{path}/batch={newest}" if newest else None
+
+
 def newly_landed(spark: SparkSession, folder: str, name: str, store: str,
                  watchlist: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of landed files that no run with ``store`` has read, and the list of all files.

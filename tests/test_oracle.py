@@ -54,6 +54,7 @@ CASES = [
     (reports.bad_ticks, reports_sql.BAD_TICKS_SQL),
     (reports.poll_outages, reports_sql.POLL_OUTAGES_SQL),
     (ingest.rescore_stored_news, ingest_sql.RESCORE_STORED_NEWS_SQL),
+    (ingest.correct_stored_prices, ingest_sql.CORRECT_STORED_PRICES_SQL),
     (ingest.read_price_bars, ingest_sql.READ_PRICE_BARS_SQL),
     (ingest.normalize_bars, ingest_sql.NORMALIZE_BARS_SQL),
     (ingest.latest_bar, ingest_sql.LATEST_BAR_SQL),

@@ -6,16 +6,19 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from marketlens.operators import features as feat
 from marketlens.operators import model as mdl
+from marketlens.operators.bars import with_final_values
 from marketlens.plans import features, ingest, model, streaming
 from marketlens.session import run_dir
 from marketlens.sources.batches import current_batches, read_batches
 from marketlens.sources.store import replace_table
-from marketlens.sources.stored import read_added, read_features, read_stored, stored_path
+from marketlens.sources.stored import model_path, read_added, read_features, read_stored, stored_path
 from marketlens.sources.tables import read_table
+from tests import builders as b
 
 TABLES = ("stock_prices", "news_sentiment")
 
@@ -77,7 +80,7 @@ def test_stored_forecasts_follow_the_stored_model_and_features(spark, data_root)
     got = model.stored_feature_forecasts(spark, folder, store)
     table = f"{run_dir(spark, 'test-table')}/features"
     replace_table(read_features(spark, store), table)
-    want = model.predict_latest_direction(spark, folder, f"{store}/model", table)
+    want = model.predict_latest_direction(spark, folder, model_path(spark, store), table)
     assert same(got, want) and got.where("status = 'ok'").count() > 0
 
 
@@ -89,6 +92,43 @@ def test_rescored_headlines_replace_the_stored_ones(spark, data_root):
     assert read_stored(spark, folder, "news_sentiment", store).count() == rescored.count() + new
 
 
+def test_stored_prices_get_the_values_of_the_finished_bar(spark):
+    def at(minute):
+        return b.ts(f"2025-01-02 10:{minute:02}:00")
+
+    prices = b.prices(spark, [
+        (1, "AAA", "2025-01-02 10:00:00", 1.0, 1.0, 1.0, 1.0, 1),
+        (2, "AAA", "2025-01-02 10:00:00", 2.0, 2.0, 2.0, 2.0, 2),
+        (3, "AAA", "2025-01-02 10:05:00", 3.0, 3.0, float("nan"), 3.0, 3),
+        (4, "BBB", "2025-01-02 10:00:00", 4.0, 4.0, 4.0, 4.0, 4),
+        (5, "AAA", "no time", 5.0, 5.0, 5.0, 5.0, None),
+    ])
+    bars = b.bars(spark, [
+        ("AAA", 1, at(4), at(0), 7.0, 7.0, 7.0, 7.0, 7.0),
+        ("AAA", 2, at(5), at(0), 8.0, 8.0, 8.0, 8.0, 8.0),
+        ("AAA", 3, at(9), at(0), 9.0, None, 9.0, float("nan"), 90.0),
+        ("AAA", 3, at(9), at(5), 6.0, 6.0, 6.0, 6.0, 6.0),
+    ])
+    fixed = with_final_values(prices, bars)
+    got = {r.id: tuple(r)[3:] for r in fixed.collect()}
+    assert got == {
+        1: (9.0, 1.0, 9.0, 1.0, 90), 2: (9.0, 2.0, 9.0, 2.0, 90), 3: (3.0, 3.0, None, 3.0, 3),
+        4: (4.0, 4.0, 4.0, 4.0, 4), 5: (5.0, 5.0, 5.0, 5.0, None),
+    }
+    assert fixed.schema == prices.schema and same(with_final_values(fixed, bars), fixed)
+
+
+def test_corrected_prices_replace_the_stored_ones(spark, data_root):
+    folder, store = os.path.join(data_root, "sf0.001"), run_dir(spark, "test-store")
+    new = ingest.ingest_prices_batch(spark, folder, store).count()
+    corrected = ingest.correct_stored_prices(spark, folder, store)
+    assert corrected.count() == read_table(spark, folder, "stock_prices").count() + new
+    assert same(read_stored(spark, folder, "stock_prices", store), corrected)
+    assert same(ingest.correct_stored_prices(spark, folder, store), corrected)
+    streaming.stream_ingest_prices(spark, folder, store)  # finds every poll stored
+    assert same(read_stored(spark, folder, "stock_prices", store), corrected)
+
+
 def _days(n, start=dt.date(2025, 1, 1)):
     return [start + dt.timedelta(i) for i in range(n)]
 
@@ -119,6 +159,30 @@ def test_backtest_finds_a_signal_and_never_learns_from_later_days(spark):
     assert march.train_rows == 116 and march.accuracy < 0.1
 
 
+def test_the_most_accurate_forest_is_chosen(spark):
+    rows = _training_rows(spark)
+    compared, best = mdl.compare_forests(rows, [(4, 2), (2, 2), (2, 1)])
+    got = compared.orderBy("trees", "depth").collect()
+    for r in got:
+        months = mdl.direction_backtest(rows, num_trees=r.trees, max_depth=r.depth).collect()
+        tested = [m for m in months if m.correct is not None]
+        assert r.test_rows == sum(m.test_rows for m in tested) > 0
+        assert r.correct == sum(m.correct for m in tested) and r.accuracy == r.correct / r.test_rows
+    first = min(got, key=lambda r: (-r.accuracy, r.trees, r.depth))
+    assert best == (first.trees, first.depth) and [r for r in got if r.chosen] == [first]
+    compared, best = mdl.compare_forests(rows.where(F.lit(False)), [(2, 1)])
+    assert best is None and [tuple(r) for r in compared.collect()] == [(2, 1, 0, 0, None, False)]
+
+
+def test_the_tuned_forest_serves_the_forecasts(spark, data_root):
+    folder, store = os.path.join(data_root, "sf0.001"), run_dir(spark, "test-store")
+    model.stored_feature_forecasts(spark, folder, store)
+    before = model_path(spark, store)
+    model.tune_direction_model(spark, folder, store, [(3, 2)])
+    assert model_path(spark, store) != before
+    assert PipelineModel.load(model_path(spark, store)).stages[-1].getNumTrees == 3
+
+
 def _never_falling(points):
     """The non-decreasing step values with the least squared error: {x: value}."""
     by_x = {}
@@ -173,8 +237,6 @@ def test_sentiment_and_forest_do_not_depend_on_row_order(spark, data_root):
 
 
 def test_continuous_polls_keep_their_ids(spark, tmp_path):
-    from tests import builders as b
-
     landing, store = str(tmp_path / "landing"), run_dir(spark, "test-store")
     os.makedirs(landing)
 
