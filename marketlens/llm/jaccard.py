@@ -106,13 +106,11 @@ def _prefixes(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataF
     for frame in frames:
         if len(frame):
             sizes = frame["n_shingles"].to_numpy(np.int64)
-            least = must_share(sizes, percent)
-            lengths = prefix_length(sizes, percent) + least - 1
+            lengths = prefix_length(sizes, percent) + must_share(sizes, percent) - 1
             first = [s[:8 * length] for s, length in zip(frame["shingles"], lengths)]
             yield pd.DataFrame({
                 "shingle": np.frombuffer(b"".join(first), "<i8"),
                 "node": frame["node"].to_numpy(np.int64).repeat(lengths),
-                "least": least.repeat(lengths),
             })
 
 
@@ -248,23 +246,31 @@ def _in_several(rows: DataFrame) -> DataFrame:
     )
 
 
-def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``cluster`` of every set that may have a partner."""
-    prefixes = written(
-        sets.where("node IS NOT NULL").select("node", "n_shingles", "shingles").mapInPandas(
-            lambda frames: _prefixes(frames, percent), "shingle long, node long, least long"
-        ),
-        "prefixes",
+def _able(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` of every set whose longer prefix shares enough n-grams with those of other sets.
+
+    N-grams that only one set has there are counted against it, so the prefixes are never joined
+    with the n-grams that several sets share.
+    """
+    alone = (
+        sets.mapInPandas(lambda frames: _prefixes(frames, percent), "shingle long, node long")
+        .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("high"))
+        .where("node = high").groupBy("node").agg(F.count("*").alias("alone"))
     )
-    able = settled(
-        prefixes.join(small_side(_in_several(prefixes)), "shingle")
-        .groupBy("node", "least").agg(F.count_distinct("shingle").alias("shared"))
-        .where("shared >= least").select("node")
+    return (
+        sets.select("node", "n_shingles").distinct().join(alone, "node", "left")
+        .where(F.coalesce("alone", F.lit(0)) < F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100 + 1"))
+        .select("node")
     )
+
+
+def _clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``cluster`` of every set that may have a partner."""
+    sets = sets.where("node IS NOT NULL").select("node", "n_shingles", "shingles")
+    able = settled(_able(sets, percent))
     segments = written(
-        sets.where("node IS NOT NULL").select("node", "n_shingles", "shingles").mapInPandas(
-            lambda frames: _segment_rows(frames, percent), "shingle long, node long"
-        ).join(small_side(able), "node", "left_semi"),
+        sets.mapInPandas(lambda frames: _segment_rows(frames, percent), "shingle long, node long")
+        .join(small_side(able), "node", "left_semi"),
         "segments",
     )
     links = segments.join(small_side(_in_several(segments)), "shingle").select("node", "low").distinct()
